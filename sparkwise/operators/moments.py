@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 
 @dataclass
 class Moments:
@@ -84,6 +86,7 @@ def _partials(cols: list[str], group: str | None):
 
 
 def _collect(df: DataFrame, cols: list[str], group: str | None) -> dict[str, Moments]:
+    ship_package(df.sparkSession)
     d = len(cols)
     proj = [F.col(c).cast("double").alias(c) for c in cols]
     if group:

@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
     spark.sparkContext.setLogLevel("ERROR")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
@@ -56,3 +57,27 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a shared place to write."""
     shared_dir(spark, "probe")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Pandas and Arrow kernels are pickled by reference to their module, so the
+    workers must import ``sparkwise``. The package is zipped on the driver and
+    registered with ``addPyFile``, which distributes it to every executor.
+    Done once per SparkContext.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="sparkwise-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "sparkwise"), "zip", os.path.dirname(pkg_dir), "sparkwise")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
