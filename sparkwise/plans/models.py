@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import hash_bucket
 from ..operators import classifiers as C
 from ..operators.arrays import affine, map_matrix, random_fourier
-from ..operators.glm import fit_logistic, fit_logistic_grid
+from ..operators.glm import fit_logistic, fit_logistic_grid, fit_svm_grid
 from ..operators import knn as K
 from ..operators.clean import norm_lower, once_per_key
 from ..operators.images import valid_images
@@ -383,40 +383,28 @@ def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiclass_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-vs-rest (largest score wins) and one-vs-one (most pairwise wins) linear SVMs."""
-    df = _digit_vectors(spark, data_dir)
-    train = df.where(F.col("split") == "train").persist()
-    test = df.where(F.col("split") == "test").select("image_id", "label", "features").persist()
-    classes = sorted(r[0] for r in train.select("label").distinct().collect())
-
-    def fit_ovr(c):
-        data = train.withColumn("bin", (F.col("label") == c).cast("double"))
-        return c, C.linear_svm(data.count(), 1.0, label="bin").fit(data)
-
-    def fit_ovo(pair):
-        a, b = pair
-        data = train.where(F.col("label").isin(a, b)).withColumn("bin", (F.col("label") == b).cast("double"))
-        return pair, C.linear_svm(data.count(), 1.0, label="bin").fit(data)
+    """One-vs-rest (largest score wins) and one-vs-one (most pairwise wins) linear SVMs.
 
+    All 10 + 45 binary problems are fitted together: each Newton pass over the
+    training rows updates every one of them.
+    """
+    df = _digits(spark, data_dir).withColumn("x", F.transform("pixels", lambda v: v.cast("double") / 16.0))
+    train = df.where(F.col("split") == "train")
+    classes = sorted(r[0] for r in train.select("label").distinct().collect())
     pairs = [(a, b) for i, a in enumerate(classes) for b in classes[i + 1:]]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        ovr = list(pool.map(fit_ovr, classes))
-        ovo = list(pool.map(fit_ovo, pairs))
-    x = vector_to_array(F.col("features"))
-
-    def margin(model):
-        w = [float(v) for v in model.coefficients]
-        return F.aggregate(F.zip_with(x, F.array(*[F.lit(v) for v in w]), lambda a, b: a * b), F.lit(float(model.intercept)), lambda acc, v: acc + v)
-
-    ovr_scores = F.array(*[margin(m) for _, m in ovr])
-    ovr_pred = F.element_at(F.array(*[F.lit(c) for c, _ in ovr]), C.first_argmax(ovr_scores) + 1)
+    problems = [([c], None) for c in classes] + [([b], [a]) for a, b in pairs]
+    fits = fit_svm_grid(train, "x", "label", problems, c=1.0)
+    ovr, ovo = fits[: len(classes)], fits[len(classes):]
+    x = F.col("x")
+    ovr_scores = F.array(*[f.margin(x) for f in ovr])
+    ovr_pred = F.element_at(F.array(*[F.lit(c) for c in classes]), C.first_argmax(ovr_scores) + 1)
     wins = {c: F.lit(0) for c in classes}
-    for (a, b), m in ovo:
-        pos = (margin(m) > 0).cast("int")
+    for (a, b), f in zip(pairs, ovo):
+        pos = (f.margin(x) > 0).cast("int")
         wins[b] = wins[b] + pos
         wins[a] = wins[a] + (1 - pos)
     ovo_pred = F.element_at(F.array(*[F.lit(c) for c in classes]), C.first_argmax(F.array(*[wins[c] for c in classes])) + 1)
-    out = test.select(
+    out = df.where(F.col("split") == "test").select(
         "image_id", "label", ovr_pred.cast("int").alias("ovr"), ovo_pred.cast("int").alias("ovo")
     )
     return out.select("image_id", "label", F.explode(F.array(
@@ -480,8 +468,11 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piecewise-constant fits of depth 2 and 5 to the training curve, scored on test points."""
     pts = read_table(spark, data_dir, "curve_points")
-    train = C.assemble(pts.where(F.col("x_train").isNotNull() & F.col("y_train").isNotNull()), ["x_train"]).withColumnRenamed("y_train", "y")
-    test = C.assemble(pts.where(F.col("x_test").isNotNull() & F.col("y_test").isNotNull()).withColumnRenamed("x_test", "x_train"), ["x_train"])
+    train = C.assemble(
+        pts.where(F.col("x_train").isNotNull() & F.col("y_train").isNotNull()).select(F.col("x_train").alias("x"), F.col("y_train").alias("y")),
+        ["x"],
+    )
+    test = C.assemble(pts.where(F.col("x_test").isNotNull() & F.col("y_test").isNotNull()).select("point_id", F.col("x_test").alias("x")), ["x"])
     out = None
     for depth in (2, 5):
         model = DecisionTreeRegressor(featuresCol="features", labelCol="y", maxDepth=depth, maxBins=256, seed=42).fit(train)
