@@ -25,7 +25,9 @@ def read_survey_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.xxhash64(F.input_file_name()).alias("file_id"), F.col("value")
     )
-    lines = files.select("file_id", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
+    # A final newline ends the last line; it does not start another one.
+    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
+    lines = files.select("file_id", F.posexplode(F.split(body, "\r?\n")).alias("pos", "line"))
     return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
@@ -43,7 +45,7 @@ def parse_survey_lines(lines: DataFrame, preamble: int = PREAMBLE_LINES) -> Data
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     tokens = F.concat("a", "b")
     fields = [
-        F.when(tokens[i] == "NA", F.lit(None)).otherwise(tokens[i]).try_cast("double").alias(name)
+        F.when(F.get(tokens, i) == "NA", F.lit(None)).otherwise(F.get(tokens, i)).try_cast("double").alias(name)
         for i, name in enumerate(HOUSING_FIELDS)
     ]
     return pairs.select("file_id", "record_no", *fields)
