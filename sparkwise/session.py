@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .config("spark.sql.parquet.summary.metadata.level", "NONE")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
