@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
+from .partials import tree_reduce
 
 
 @dataclass
@@ -85,6 +86,22 @@ def _partials(cols: list[str], group: str | None):
     return run
 
 
+def _merge_rows(cols: list[str]):
+    d = len(cols)
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for key, g in pdf.groupby("grp", sort=False):
+            acc = None
+            for n, mean, m2 in zip(g["n"], g["mean"], g["m2"]):
+                m = Moments(cols, float(n), np.asarray(mean), np.asarray(m2).reshape(d, d))
+                acc = m if acc is None else acc.merge(m)
+            out.append({"grp": key, "n": acc.n, "mean": acc.mean.tolist(), "m2": acc.m2.ravel().tolist()})
+        return pd.DataFrame(out, columns=["grp", "n", "mean", "m2"])
+
+    return merge
+
+
 def _collect(df: DataFrame, cols: list[str], group: str | None) -> dict[str, Moments]:
     ship_package(df.sparkSession)
     d = len(cols)
@@ -94,7 +111,7 @@ def _collect(df: DataFrame, cols: list[str], group: str | None) -> dict[str, Mom
     src = df.select(*proj).na.drop(subset=cols)
     parts = src.mapInPandas(_partials(cols, group), _PARTIAL_SCHEMA)
     out: dict[str, Moments] = {}
-    for row in parts.toLocalIterator():
+    for row in tree_reduce(parts, src.rdd.getNumPartitions(), "grp", _merge_rows(cols)):
         m = Moments(cols, row["n"], np.array(row["mean"]), np.array(row["m2"]).reshape(d, d))
         out[row["grp"]] = out[row["grp"]].merge(m) if row["grp"] in out else m
     return out

@@ -24,7 +24,7 @@ def test_moments_match_numpy_and_survive_repartitioning(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(500, 4)) * [1, 10, 100, 1000] + [5, -3, 1e4, 2]
     df, cols = _frame(spark, x)
-    for parts in (1, 7):
+    for parts in (1, 7, 100):  # 100 partitions go through the two-level merge
         m = column_moments(df.repartition(parts), cols)
         assert np.allclose(m.mean, x.mean(0))
         assert np.allclose(m.cov(), np.cov(x, rowvar=False))
@@ -135,6 +135,8 @@ def test_logistic_newton_reaches_the_optimum(spark):
     y = (x @ [1.0, -2.0, 0.5, 0.0] + 0.3 + rng.logistic(size=600) > 0).astype(float)
     df = spark.createDataFrame([(list(map(float, r)), float(v)) for r, v in zip(x, y)], "x array<double>, y double")
     fit = fit_logistic(df, "x", "y", c=1.0)
+    merged = fit_logistic(df.repartition(90), "x", "y", c=1.0)
+    assert np.allclose(merged.coef, fit.coef, atol=1e-8)
     p = 1 / (1 + np.exp(-(fit.intercept + x @ fit.coef)))
     grad_w = x.T @ (p - y) + fit.coef  # sum log-loss + |w|^2 / (2C), C = 1
     assert np.abs(grad_w).max() < 1e-6 and abs((p - y).sum()) < 1e-6
