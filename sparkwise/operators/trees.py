@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
+from .partials import sum_merge, tree_reduce
 
 
 def tree_votes(model: RandomForestClassificationModel, df: DataFrame, features: str = "features") -> DataFrame:
@@ -80,7 +81,7 @@ def _histograms(stumps: list[Stump], dim: int, width: int):
             for f in range(dim):
                 pos[f] += np.bincount(bins[:, f], weights=w * (y > 0), minlength=width)[:width]
                 neg[f] += np.bincount(bins[:, f], weights=w * (y < 0), minlength=width)[:width]
-        yield pd.DataFrame({"pos": [pos.ravel().tolist()], "neg": [neg.ravel().tolist()]})
+        yield pd.DataFrame({"k": [0], "pos": [pos.ravel().tolist()], "neg": [neg.ravel().tolist()]})
 
     return run
 
@@ -125,9 +126,14 @@ class BoostedStumps:
         ).persist()
         ship_package(df.sparkSession)
         width = max(len(c) for c in cuts) + 1
-        schema = T.StructType([T.StructField("pos", T.ArrayType(T.DoubleType())), T.StructField("neg", T.ArrayType(T.DoubleType()))])
+        schema = T.StructType([
+            T.StructField("k", T.IntegerType()), T.StructField("pos", T.ArrayType(T.DoubleType())),
+            T.StructField("neg", T.ArrayType(T.DoubleType())),
+        ])
+        n_parts = base.rdd.getNumPartitions()
         for _ in range(self.rounds):
-            parts = base.select("bins", "y").mapInPandas(_histograms(list(self.stumps), dim, width), schema).collect()
+            hists = base.select("bins", "y").mapInPandas(_histograms(list(self.stumps), dim, width), schema)
+            parts = tree_reduce(hists, n_parts, "k", sum_merge("k", [], ["pos", "neg"]))
             pos = np.sum([np.array(r["pos"]) for r in parts], axis=0).reshape(dim, width)
             neg = np.sum([np.array(r["neg"]) for r in parts], axis=0).reshape(dim, width)
             hist = [{"f": f, "b": b, "pos": pos[f, b], "neg": neg[f, b]} for f in range(dim) for b in range(width)]

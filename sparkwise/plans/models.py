@@ -432,7 +432,7 @@ def kernel_svm(spark: SparkSession, data_dir: str, n_features: int = 500, gamma:
 
     def fit(c):
         data = train.withColumn("bin", (F.col("label") == c).cast("double"))
-        return c, C.linear_svm(data.count(), 1.0, label="bin", max_iter=200, tol=1e-6).fit(data)
+        return c, C.linear_svm(data.count(), 1.0, label="bin", max_iter=100, tol=1e-6).fit(data)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         models = list(pool.map(fit, classes))
