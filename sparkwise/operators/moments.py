@@ -64,12 +64,17 @@ _PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def _partials(cols: list[str], group: str | None):
+def _partials(cols: list[str], group: str | None, array_col: str | None = None):
     def run(batches):
         acc: dict[str, list] = {}
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
             keys = pdf["__grp"].astype(str) if group else pd.Series(["*"] * len(pdf))
-            x_all = pdf[cols].to_numpy(dtype=np.float64)
+            if array_col:
+                x_all = np.stack(pdf[array_col].to_numpy()).astype(np.float64)
+            else:
+                x_all = pdf[cols].to_numpy(dtype=np.float64)
             for key in keys.unique():
                 x = x_all[(keys == key).to_numpy()]
                 if len(x) == 0:
@@ -126,6 +131,21 @@ def column_moments(df: DataFrame, cols: list[str]) -> Moments:
     return Moments(cols, 0.0, np.zeros(d), np.zeros((d, d)))
 
 
+def array_moments(df: DataFrame, array_col: str, dim: int) -> Moments:
+    """Moments of the elements of a fixed-length numeric array column (e.g. pixels)."""
+    ship_package(df.sparkSession)
+    cols = [f"{array_col}[{i}]" for i in range(dim)]
+    src = df.select(F.transform(F.col(array_col), lambda v: v.cast("double")).alias(array_col)).where(
+        F.size(array_col) == dim
+    )
+    parts = src.mapInPandas(_partials(cols, None, array_col), _PARTIAL_SCHEMA)
+    acc = None
+    for row in tree_reduce(parts, src.rdd.getNumPartitions(), "grp", _merge_rows(cols)):
+        m = Moments(cols, row["n"], np.array(row["mean"]), np.array(row["m2"]).reshape(dim, dim))
+        acc = m if acc is None else acc.merge(m)
+    return acc if acc is not None else Moments(cols, 0.0, np.zeros(dim), np.zeros((dim, dim)))
+
+
 def grouped_moments(df: DataFrame, group: str, cols: list[str]) -> dict[str, Moments]:
     """Moments per value of ``group`` (a low-cardinality column such as a fold)."""
     return _collect(df, cols, group)

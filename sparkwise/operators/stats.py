@@ -7,8 +7,6 @@ per-column values are unpivoted afterwards.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -22,11 +21,10 @@ from ..operators import classifiers as C
 from ..operators.arrays import affine, map_matrix, random_fourier
 from ..operators.glm import fit_logistic, fit_logistic_grid, fit_svm_grid
 from ..operators import knn as K
-from ..operators.clean import norm_lower, once_per_key
 from ..operators.images import valid_images
-from ..operators.moments import column_moments
+from ..operators.moments import array_moments
 from ..operators.pca import pca_from_moments
-from ..operators.scale import MinMaxScaler, StandardScaler
+from ..operators.scale import StandardScaler
 from ..operators.trees import BoostedStumps, tree_votes
 from ..session import shared_dir
 from ..sources.tables import TUMOR_MEASURES, read_table
@@ -341,9 +339,7 @@ def knn_approx(spark: SparkSession, data_dir: str, k: int = 5, dims: int = 40, w
     The quadratic part of the search runs on ``dims`` instead of 784 values.
     """
     df = valid_images(read_table(spark, data_dir, "images"), [HANDWRITTEN])
-    pix = [F.col("pixels")[i].cast("double").alias(f"p{i}") for i in range(784)]
-    train_wide = df.where(F.col("split") == "train").select("image_id", *pix)
-    fit = pca_from_moments(column_moments(train_wide, [f"p{i}" for i in range(784)]), standardize=False)
+    fit = pca_from_moments(array_moments(df.where(F.col("split") == "train"), "pixels", 784), standardize=False)
     comps = fit.components[:dims]
     center = fit.center
 

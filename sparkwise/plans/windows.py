@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.calendar import DUCKDB_SEASON_CASE
 from ..functions.solar import duckdb_sun_altitude

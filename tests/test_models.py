@@ -8,7 +8,6 @@ from sparkwise.operators import linear as L
 from sparkwise.operators.glm import fit_logistic, fit_logistic_grid
 from sparkwise.operators.knn import knn_candidates, vote
 from sparkwise.operators.moments import column_moments, grouped_moments
-from sparkwise.operators.pca import pca_from_moments
 from sparkwise.plans import regression
 from sparkwise.sources.tables import ADMISSION_FEATURES, TUMOR_MEAN_MEASURES, TUMOR_MEASURES
 
