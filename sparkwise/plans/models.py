@@ -312,12 +312,14 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 8) -> DataFrame
     kmax = max(k for k, _ in KNN_GRID)
     cands = K.knn_candidates(queries, train, kmax, exclude_same_fold=True).persist()
     truth = train.select(F.col("rid").alias("qid"), F.col("label").alias("actual"), "fold")
-    scores = []
-    for k, w in KNN_GRID:
-        pred = K.vote(cands, k, w).join(truth, "qid")
-        per_fold = pred.groupBy("fold").agg(F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("acc"))
-        accs = [r["acc"] for r in per_fold.collect()]
-        scores.append((k, w, float(np.mean(accs)), float(np.std(accs))))
+    preds = K.vote_grid(cands, KNN_GRID).join(truth, "qid")
+    per_fold = preds.groupBy("k", "weights", "fold").agg(
+        F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("acc")
+    ).collect()
+    accs: dict[tuple, list] = {}
+    for r in per_fold:
+        accs.setdefault((r["k"], r["weights"]), []).append(r["acc"])
+    scores = [(k, w, float(np.mean(accs[(k, w)])), float(np.std(accs[(k, w)]))) for k, w in KNN_GRID]
     order = sorted(range(len(scores)), key=lambda i: (-scores[i][2], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     best_k, best_w = scores[order[0]][0], scores[order[0]][1]

@@ -164,3 +164,20 @@ def test_knn_matches_brute_force(spark):
         order = np.lexsort((np.arange(len(refs)), d))[:k]
         counts = np.bincount(labels[order], minlength=3)
         assert got[1000 + i] == int(np.argmax(counts))
+
+
+def test_grid_votes_equal_single_votes(spark):
+    from sparkwise.operators.knn import vote_grid
+
+    rng = np.random.default_rng(5)
+    refs = rng.integers(0, 3, size=(80, 4)).astype(float)
+    labels = rng.integers(0, 3, size=80)
+    qs = np.vstack([refs[:5], rng.integers(0, 3, size=(20, 4)).astype(float)])  # includes exact matches
+    r = spark.createDataFrame([(i, [float(t) for t in v], int(lab)) for i, (v, lab) in enumerate(zip(refs, labels))], "rid long, v array<double>, label int")
+    q = spark.createDataFrame([(1000 + i, [float(t) for t in v]) for i, v in enumerate(qs)], "qid long, v array<double>")
+    grid = [(k, w) for k in (1, 3, 7) for w in ("uniform", "distance")]
+    cands = knn_candidates(q, r, 7).persist()
+    together = {(row["k"], row["weights"], row["qid"]): row["predicted"] for row in vote_grid(cands, grid).collect()}
+    for k, w in grid:
+        for row in vote(cands, k, w).collect():
+            assert together[(k, w, row["qid"])] == row["predicted"]
