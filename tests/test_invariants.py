@@ -98,3 +98,17 @@ def test_trees_and_boosting_reach_quality(spark, sf01):
 def test_model_store_round_trip_is_exact(spark, sf01):
     out = models.model_store_roundtrip(spark, sf01)
     assert out.where(~F.col("same")).count() == 0
+
+
+def test_approx_quantiles_within_one_percent_rank(spark, sf01, con01):
+    from sparkwise.plans import readings
+
+    got = readings.approx_quantile_profile(spark, sf01).collect()
+    clean = con01.execute(f"SELECT area_code, load_actual FROM ({readings.CLEAN_READINGS_SQL}) WHERE load_actual IS NOT NULL").df()
+    for r in got:
+        vals = np.sort(clean.loc[clean.area_code == r["area_code"], "load_actual"].to_numpy())
+        n = len(vals)
+        assert r["n"] == n and r["value"] in set(vals)
+        lo, hi = np.searchsorted(vals, r["value"], "left"), np.searchsorted(vals, r["value"], "right")
+        target = r["q"] * n
+        assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
