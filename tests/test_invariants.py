@@ -112,3 +112,17 @@ def test_approx_quantiles_within_one_percent_rank(spark, sf01, con01):
         lo, hi = np.searchsorted(vals, r["value"], "left"), np.searchsorted(vals, r["value"], "right")
         target = r["q"] * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_augmentation_is_reproducible_per_image_and_epoch(spark, sf01):
+    a = {r["image_id"]: r["values"] for r in images.image_augment(spark, sf01, epoch=0).collect()}
+    b = {r["image_id"]: r["values"] for r in images.image_augment(spark, sf01, epoch=0).collect()}
+    c = {r["image_id"]: r["values"] for r in images.image_augment(spark, sf01, epoch=1).collect()}
+    assert a == b
+    assert any(a[k] != c[k] for k in a)
+
+
+def test_resize_shape(spark, sf01):
+    row = images.image_resize(spark, sf01, 10, 12).first()
+    assert (row["height"], row["width"]) == (10, 12)
+    assert len(row["values"]) == row["channels"] * 10 * 12
