@@ -9,15 +9,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sparkwise") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sparkwise", shared_path: str | None = None
+) -> SparkSession:
     """A session with the settings every job here relies on.
 
     UTC session time (all calendar logic is UTC), adaptive execution on, and
     the web UI off. On a cluster, pass the cluster master and a partition
     count sized so shuffle blocks stay near 128-256 MB.
+
+    Jobs that write tables write them under ``shared_path``, a folder that the
+    driver and all executors reach. It becomes ``spark.checkpoint.dir``; leave
+    it out where the cluster's configuration names that folder already.
     """
+    builder = SparkSession.builder if shared_path is None else SparkSession.builder.config("spark.checkpoint.dir", shared_path)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -29,7 +36,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
-        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
         .config("spark.sql.parquet.summary.metadata.level", "NONE")
         .getOrCreate()
     )
@@ -40,27 +46,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
-
-    The location comes from ``spark.checkpoint.dir``. When the session has
-    none (a local test session), a private temporary folder is made and
-    registered as the checkpoint location, so later calls reuse it.
-    """
+    """A name for a new folder under the cluster's shared location, ``spark.checkpoint.dir``."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = tempfile.mkdtemp(prefix="sparkwise-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise ValueError("spark.checkpoint.dir is not set: pass build_session a shared_path that all executors can reach")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a shared place to write."""
-    shared_dir(spark, "probe")
-
-
 _SHIPPED: set[str] = set()
 
 
