@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwise.llm.storage import stored
+
 FILTER_BITS = 1 << 27
 SLICES = 64
 PROBES = 2
@@ -45,6 +47,7 @@ def drop_repeated_lines(
     )
     first = F.min(F.struct("id", F.element_at("line_numbers", 1).alias("line")))
     common = suspects.groupBy("key").agg(F.count("*").alias("docs"), first.alias("first")).where(F.col("docs") >= min_docs)
+    common = stored(common, "common-lines")
     doomed = suspects.join(common, "key").select("id", "version", "first", F.explode("line_numbers").alias("line"))
     if keep_first:
         doomed = doomed.where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line") == F.col("first.line"))))
