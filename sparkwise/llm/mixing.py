@@ -12,7 +12,7 @@ from sparkwise.llm.storage import stored
 BLOCK_WORDS = 64
 SHARDS = 4096
 BUCKETS = 1024
-SLOTS_PER_ROW = 65536
+SLOTS_PER_ROW = 16384
 STEP = 2147483647  # a prime; steps of this size visit every block of a source before any comes again
 WORD = r"[^\x20\x09-\x0D]++"
 
@@ -84,7 +84,7 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
     planned = targets.select("source", blocks.alias("blocks"), F.round(F.col("target") / block_words).cast("long").alias("slots"))
     planned = planned.where("slots > 0 and blocks > 0")
     rows = planned.withColumn("from", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(SLOTS_PER_ROW))))
-    rows = rows.repartition("source", "from")
+    rows = rows.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "from")
     last = F.least(F.col("from") + SLOTS_PER_ROW, F.col("slots")) - 1
     slots = rows.select("source", "blocks", F.explode(F.sequence(F.col("from"), last)).alias("slot"))
     turned = F.col("slot") % F.col("blocks") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.col("blocks"))
@@ -104,7 +104,8 @@ def _passages(placed: DataFrame, targets: DataFrame, block_words: int) -> DataFr
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken_block"))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     words = F.least(end, (F.col("block") + 1) * block_words) - begin
-    return pieces.join(uses, same, "left").select(
+    # The blocks taken grow with the corpus, although Spark expects few rows from a list of sources.
+    return pieces.join(uses.hint("merge"), same, "left").select(
         *placed.columns, (begin - F.col("start")).alias("begin"), words.alias("words"), F.coalesce("uses", F.lit(0)).alias("uses")
     )
 
@@ -150,6 +151,9 @@ def mix_documents(
     numbered = numbered.dropDuplicates(["row_id", "row_version", "row_source"])
     same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_version") == F.col("version")) & F.col("row_source").eqNullSafe(F.col("source"))
     words = F.regexp_extract_all(F.col(f"row.`{text_column}`").cast("string"), F.lit(rf"{WORD}[\x20\x09-\x0D]*+"), F.lit(0))
-    joined = numbered.join(copies, same).withColumn("all_words", words)
-    taken = F.transform("spans", lambda s: F.slice("all_words", s["begin"].cast("int") + 1, s["words"].cast("int")))
-    return joined.select("row", F.array_join(F.flatten(taken), "").alias("text"))
+
+    def taken(all_words: Column) -> Column:
+        return F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(all_words, s["begin"].cast("int") + 1, s["words"].cast("int")))), "")
+
+    # As the element of an array, the list of words is made once for a text, not once for each span.
+    return numbered.join(copies.hint("merge"), same).select("row", F.element_at(F.transform(F.array(words), taken), 1).alias("text"))

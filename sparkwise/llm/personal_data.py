@@ -47,6 +47,7 @@ ANNOUNCED = {
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact)\b",
 }
 BEFORE = 32
+LEAST_PROBABILITY = 0.8
 LABELERS = ("pattern", "value", "context")
 
 
@@ -160,8 +161,8 @@ Pattern = tuple[int, int, int, int, int]
 def estimate_reliability(counts: list[tuple[Pattern, int]], rounds: int = 50) -> dict[Pattern, float]:
     """Probability that spans with given votes are personal data, by expectation maximisation.
 
-    Labelers are taken as independent given the truth. The start is the share
-    of votes in favour.
+    Labelers are taken as independent given the truth, and one that casts no
+    vote says nothing. The start is the share of votes in favour.
     """
     truth = {p: (2 + sum(p[1:4])) / 5 for p, _ in counts}
     for _ in range(rounds):
@@ -169,13 +170,15 @@ def estimate_reliability(counts: list[tuple[Pattern, int]], rounds: int = 50) ->
         for pattern, n in counts:
             for real, weight in ((True, truth[pattern]), (False, 1 - truth[pattern])):
                 total[pattern[0], real] += n * weight
-                for labeler in range(len(LABELERS)):
-                    total[pattern[0], real, labeler, pattern[labeler + 1]] += n * weight
+                for labeler, vote in enumerate(pattern[1:4]):
+                    total[pattern[0], real, labeler, vote] += n * weight
         for pattern, _ in counts:
-            odds = math.log(total[pattern[0], True] / total[pattern[0], False])
-            for labeler in range(len(LABELERS)):
-                seen = (pattern[0], True, labeler, pattern[labeler + 1]), (pattern[0], False, labeler, pattern[labeler + 1])
-                odds += math.log(total[seen[0]] / (total[pattern[0], True] + 2)) - math.log(total[seen[1]] / (total[pattern[0], False] + 2))
+            kind = pattern[0]
+            odds = math.log(total[kind, True] / total[kind, False])
+            for labeler, vote in enumerate(pattern[1:4]):
+                if vote:
+                    voted = [total[kind, real, labeler, 1] + total[kind, real, labeler, -1] for real in (True, False)]
+                    odds += math.log(total[kind, True, labeler, vote] / voted[0]) - math.log(total[kind, False, labeler, vote] / voted[1])
             truth[pattern] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return truth
 
@@ -188,20 +191,21 @@ def _accepted(counts: list[tuple[Pattern, int]]) -> list[str]:
     looser matches are judged by what they share with certain ones.
     """
     truth = estimate_reliability(counts)
-    total: dict[tuple, float] = defaultdict(lambda: 0.5)
+    features = {2: 3, 3: 3, 4: 5}  # position in the pattern: number of values
+    total: dict[tuple, float] = defaultdict(float)
     for pattern, n in counts:
         for real, weight in ((True, truth[pattern]), (False, 1 - truth[pattern])):
-            total[real] += n * weight
-            for at in (2, 3, 4):
+            total[real, pattern[0]] += n * weight
+            for at in features:
                 total[real, pattern[0], at, pattern[at]] += n * weight
-                total[real, pattern[0], at] += n * weight
     accepted = []
     for pattern, _ in counts:
-        odds = 0.0
-        for at in (2, 3, 4):
-            odds += math.log(total[True, pattern[0], at, pattern[at]] / total[True, pattern[0], at])
-            odds -= math.log(total[False, pattern[0], at, pattern[at]] / total[False, pattern[0], at])
-        if odds > 0 and truth[pattern] > 0.5:
+        kind = pattern[0]
+        odds = math.log((total[True, kind] + 1) / (total[False, kind] + 1))
+        for at, values in features.items():
+            for real, sign in ((True, 1), (False, -1)):
+                odds += sign * math.log((total[real, kind, at, pattern[at]] + 1) / (total[real, kind] + values))
+        if odds > 0 and truth[pattern] >= LEAST_PROBABILITY:
             accepted.append("/".join(map(str, pattern)))
     return sorted(accepted)
 
