@@ -39,7 +39,8 @@ def stratified_split(df: DataFrame, id_col: str, class_col: str, fractions=(0.7,
     split: Column = F.lit(names[len(fractions) - 1])
     bounds, acc = [], F.lit(0)
     for f in fractions[:-1]:
-        acc = acc + F.floor(n * F.lit(float(f)))
+        # Whole numbers first: 90 * 0.7 in floating point is just below 63.
+        acc = acc + F.floor(n * F.lit(round(f * 1_000_000)) / F.lit(1_000_000))
         bounds.append(acc)
     for bound, name in reversed(list(zip(bounds, names))):
         split = F.when(pos <= bound, F.lit(name)).otherwise(split)

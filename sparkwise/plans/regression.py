@@ -252,8 +252,12 @@ def _tumor_pca(spark, data_dir):
     return fit_pca(read_table(spark, data_dir, "tumor_samples"), TUMOR_MEASURES, standardize=True)
 
 
-def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loadings_frame(spark, _tumor_pca(spark, data_dir))
+def pca_fit(spark: SparkSession, data_dir: str, k: int | float | None = None) -> DataFrame:
+    """Components with their loadings and variance shares: all, the first ``k``, or
+    for a fraction ``k`` the fewest that hold this share of the variance."""
+    fit = _tumor_pca(spark, data_dir)
+    kept = len(fit.features) if k is None else fit.n_for_fraction(k) if isinstance(k, float) else k
+    return loadings_frame(spark, fit).where(F.col("component") <= kept)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:

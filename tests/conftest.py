@@ -6,8 +6,8 @@ from sparkwise.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session("local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    s = build_session("local[4]", shuffle_partitions=8, shared_path=str(tmp_path_factory.mktemp("shared")))
     yield s
 
 

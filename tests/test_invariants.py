@@ -1,10 +1,12 @@
 """Laws the jobs must keep: complete splits, exact counts, partition independence."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkwise.operators.sampling import bootstrap_counts, contiguous_folds, stratified_split
 from sparkwise.plans import images, models, regression, tabular
+from sparkwise.session import shared_dir
 from sparkwise.sources.survey_text import parse_survey_lines, read_survey_files
 
 
@@ -15,8 +17,8 @@ def test_stratified_split_counts(spark, sf01):
         per.setdefault(r["class"], {})[r["split"]] = r["count"]
     for counts in per.values():
         n = sum(counts.values())
-        assert counts["train"] == int(np.floor(0.7 * n))
-        assert counts["validation"] == int(np.floor(0.15 * n))
+        assert counts["train"] == 70 * n // 100
+        assert counts["validation"] == 15 * n // 100
 
 
 def test_splits_do_not_depend_on_partitioning(spark):
@@ -126,3 +128,24 @@ def test_resize_shape(spark, sf01):
     row = images.image_resize(spark, sf01, 10, 12).first()
     assert (row["height"], row["width"]) == (10, 12)
     assert len(row["values"]) == row["channels"] * 10 * 12
+
+
+def test_stratified_split_counts_are_exact(spark):
+    rows = spark.range(90).selectExpr("id", "'a' as kind")
+    counts = {r["split"]: r["count"] for r in stratified_split(rows, "id", "kind").groupBy("split").count().collect()}
+    assert counts == {"train": 63, "validation": 13, "test": 14}
+
+
+def test_principal_components_by_count_and_share(spark, sf01):
+    shares = {r["component"]: r["cumulative"] for r in regression.pca_fit(spark, sf01).collect()}
+    kept = {r["component"] for r in regression.pca_fit(spark, sf01, 0.85).select("component").collect()}
+    assert kept == {c for c in shares if c == 1 or shares[c - 1] < 0.85}
+    assert regression.pca_fit(spark, sf01, 2).select("component").distinct().count() == 2
+
+
+def test_writing_without_a_shared_folder_says_so():
+    class Session:
+        conf = {}
+
+    with pytest.raises(ValueError, match="shared_path"):
+        shared_dir(Session, "anything")
