@@ -15,7 +15,8 @@ from ..functions.solar import duckdb_sun_altitude
 from ..operators import readings as R
 from ..operators.solar_fill import night_flags, solar_night_fill as fill_night_solar
 from ..operators.stats import approx_quantiles, pairwise_pearson
-from ..sources.readings_store import ingest_to_tables
+from ..session import shared_dir
+from ..sources.readings_store import ingest_to_tables, read_clean, read_quarantine, upsert_quarantine
 from ..sources.tables import READING_MEASURES, read_table
 
 
@@ -44,15 +45,14 @@ def drop_all_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, de-duplicate and correct the feed; write clean and quarantine tables."""
     tables = ingest_to_tables(spark, _raw(spark, data_dir))
-    return spark.read.parquet(tables.clean_path).select(*R.CLEAN_COLUMNS)
+    return read_clean(spark, tables.clean_path)
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected readings with the reason, as written by the ingest job."""
-    tables = ingest_to_tables(spark, _raw(spark, data_dir))
-    return spark.read.parquet(tables.quarantine_path).select(
-        "reading_id", "station_id", "utc_timestamp", "received_at", "reason"
-    )
+    """Rejected readings with the reason, written to the quarantine table and read back."""
+    path = shared_dir(spark, "quarantine")
+    upsert_quarantine(R.quarantine(_raw(spark, data_dir)), path, "load")
+    return read_quarantine(spark, path)
 
 
 def hourly_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
