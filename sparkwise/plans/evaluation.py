@@ -75,12 +75,18 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard majority vote of every model of a task on each example."""
+def ensemble_vote(spark: SparkSession, data_dir: str, soft: bool = False) -> DataFrame:
+    """Majority vote of every model of a task on each example.
+
+    A ``soft`` vote takes the class with the highest mean score instead, and
+    returns that mean in ``score`` in place of the number of votes.
+    """
     df = _predictions(spark, data_dir, known_actual=False)
     latest = df.groupBy("task", "model_name", "example_id").agg(
-        F.max_by(F.struct("predicted", "actual"), F.struct("run", "prediction_id")).alias("r")
-    ).select("task", "model_name", "example_id", "r.predicted", "r.actual")
+        F.max_by(F.struct("predicted", "actual", "scores"), F.struct("run", "prediction_id")).alias("r")
+    ).select("task", "model_name", "example_id", "r.predicted", "r.actual", "r.scores")
+    if soft:
+        return E.soft_vote(latest, ["task", "example_id"])
     votes = E.majority_vote(latest, ["task", "example_id"])
     actual = latest.groupBy("task", "example_id").agg(F.max("actual").alias("actual"))
     return votes.join(actual, ["task", "example_id"]).select("task", "example_id", "n_models", "votes", "voted", "actual")

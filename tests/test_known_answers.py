@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkwise.functions.hashing import hash_bucket
 from sparkwise.functions.solar import sun_altitude
 from sparkwise.operators.encode import OneHotEncoder, OrdinalEncoder
+from sparkwise.operators.evaluation import soft_vote
 from sparkwise.operators.impurity import impurity, information_gain
 from sparkwise.operators.scale import MinMaxScaler, StandardScaler
 
@@ -93,3 +94,10 @@ def test_gramian_field_laws(spark):
     assert np.allclose(g, g.T)
     assert np.allclose(np.diag(g), 2 * z**2 - 1)
     assert np.allclose(fields[1], -1.0)  # a constant series scales to all zeros
+
+
+def test_soft_vote_takes_highest_mean_score(spark):
+    rows = [("a", 1, [0.4, 0.6]), ("a", 1, [0.9, 0.1]), ("b", None, [0.25, 0.75]), ("b", None, [0.75, 0.25])]
+    votes = soft_vote(spark.createDataFrame(rows, "example string, actual int, scores array<double>"), ["example"])
+    found = {r["example"]: (r["n_models"], r["score"], r["voted"], r["actual"]) for r in votes.collect()}
+    assert found == {"a": (2, pytest.approx(0.65), 0, 1), "b": (2, 0.5, 0, None)}
