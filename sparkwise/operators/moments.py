@@ -31,6 +31,11 @@ class Moments:
     def cov(self, ddof: int = 1) -> np.ndarray:
         return self.m2 / (self.n - ddof)
 
+    def only(self, columns: list[str]) -> "Moments":
+        """The moments of some of the columns."""
+        at = [self.columns.index(c) for c in columns]
+        return Moments(list(columns), self.n, self.mean[at], self.m2[np.ix_(at, at)])
+
     def merge(self, other: "Moments") -> "Moments":
         if other.n == 0:
             return self

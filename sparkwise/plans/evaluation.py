@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.hashing import duckdb_hash_bucket, hash_bucket
 from ..operators import evaluation as E
 from ..operators.clean import once_per_key
 from ..operators.joins import broadcast_if_small
+from ..session import shared_dir
 from ..sources.tables import read_table
 
 MODEL = ["task", "model_name", "run"]
@@ -75,16 +77,20 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _latest_outputs(spark, data_dir) -> DataFrame:
+    """Each model's last output for every example: highest run, then highest prediction id."""
+    return _predictions(spark, data_dir, known_actual=False).groupBy("task", "model_name", "example_id").agg(
+        F.max_by(F.struct("predicted", "actual", "scores"), F.struct("run", "prediction_id")).alias("r")
+    ).select("task", "model_name", "example_id", "r.predicted", "r.actual", "r.scores")
+
+
 def ensemble_vote(spark: SparkSession, data_dir: str, soft: bool = False) -> DataFrame:
     """Majority vote of every model of a task on each example.
 
     A ``soft`` vote takes the class with the highest mean score instead, and
     returns that mean in ``score`` in place of the number of votes.
     """
-    df = _predictions(spark, data_dir, known_actual=False)
-    latest = df.groupBy("task", "model_name", "example_id").agg(
-        F.max_by(F.struct("predicted", "actual", "scores"), F.struct("run", "prediction_id")).alias("r")
-    ).select("task", "model_name", "example_id", "r.predicted", "r.actual", "r.scores")
+    latest = _latest_outputs(spark, data_dir)
     if soft:
         return E.soft_vote(latest, ["task", "example_id"])
     votes = E.majority_vote(latest, ["task", "example_id"])
@@ -92,6 +98,24 @@ def ensemble_vote(spark: SparkSession, data_dir: str, soft: bool = False) -> Dat
     return votes.join(actual, ["task", "example_id"]).select("task", "example_id", "n_models", "votes", "voted", "actual")
 
 
+def voting_study(spark: SparkSession, data_dir: str, weigh_share: int = 50) -> DataFrame:
+    """Hard, soft and weighted votes of a task's models beside its best single model.
+
+    ``weigh_share`` percent of the examples give each model its weight, the
+    accuracy there; the votes are compared on the others. The examples and the
+    weights are written as tables.
+    """
+    root = shared_dir(spark, "voting")
+    # One list entry per model of the task.
+    _latest_outputs(spark, data_dir).groupBy("task", "example_id").agg(
+        F.min("actual").alias("actual"), F.collect_list(F.struct("model_name", "predicted", "scores")).alias("outputs")
+    ).where(F.col("actual").isNotNull()).withColumn("weighs", hash_bucket("example_id") < weigh_share).write.parquet(f"{root}/examples")
+    examples = spark.read.parquet(f"{root}/examples")
+    E.model_weights(examples).write.parquet(f"{root}/weights")
+    weights = spark.read.parquet(f"{root}/weights")
+    return E.compare_votes(examples.where(~F.col("weighs")), weights)
+
+
 # --- SQL statements ------------------------------------------------------------------------------
 
 _P = "(SELECT DISTINCT * FROM predictions WHERE actual IS NOT NULL)"
@@ -187,3 +211,25 @@ a AS (SELECT task, example_id, max(actual) AS actual FROM l GROUP BY ALL)
 SELECT task, example_id, CAST(n_models AS INTEGER) AS n_models, CAST(v AS INTEGER) AS votes, predicted AS voted, actual
 FROM w JOIN a USING (task, example_id) WHERE rk = 1
 """
+
+VOTING_STUDY_SQL = f"""
+WITH l AS (SELECT * FROM (SELECT DISTINCT * FROM predictions)
+           QUALIFY row_number() OVER (PARTITION BY task, model_name, example_id ORDER BY run DESC, prediction_id DESC) = 1),
+e AS (SELECT task, example_id, min(actual) AS truth, {duckdb_hash_bucket('example_id')} < 50 AS weighs FROM l GROUP BY ALL
+      HAVING truth IS NOT NULL),
+o AS (SELECT l.*, truth, weighs FROM l JOIN e USING (task, example_id)),
+w AS (SELECT task, model_name, coalesce(avg(CAST(predicted = truth AS DOUBLE)) FILTER (WHERE weighs), 0) AS weight FROM o GROUP BY ALL),
+b AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY task ORDER BY weight DESC, model_name) = 1),
+t AS (SELECT o.*, weight FROM o JOIN w USING (task, model_name) WHERE NOT weighs),
+hard AS (SELECT task, example_id, truth, predicted AS voted FROM (SELECT task, example_id, truth, predicted, count(*) AS v FROM t GROUP BY ALL)
+         QUALIFY row_number() OVER (PARTITION BY task, example_id ORDER BY v DESC, predicted) = 1),
+s AS (SELECT task, example_id, truth, c, avg(score) AS soft, sum(score * weight) / greatest(sum(weight), 1e-300) AS weighted
+      FROM (SELECT task, example_id, truth, weight, unnest(scores) AS score, generate_subscripts(scores, 1) - 1 AS c FROM t) GROUP BY ALL),
+m AS (SELECT *, max(soft) OVER p AS top_soft, max(weighted) OVER p AS top_weighted FROM s WINDOW p AS (PARTITION BY task, example_id)),
+v AS (SELECT task, 'hard' AS method, truth, voted FROM hard
+      UNION ALL SELECT task, 'soft', truth, min(c) FROM m WHERE soft >= top_soft - 1e-9 GROUP BY task, example_id, truth
+      UNION ALL SELECT task, 'weighted', truth, min(c) FROM m WHERE weighted >= top_weighted - 1e-9 GROUP BY task, example_id, truth
+      UNION ALL SELECT e.task, 'single', truth, predicted FROM e JOIN b USING (task)
+                LEFT JOIN l ON l.task = e.task AND l.example_id = e.example_id AND l.model_name = b.model_name WHERE NOT weighs)
+SELECT task, method, count(*) AS n, count(*) FILTER (WHERE voted = truth) AS n_correct, n_correct / n AS accuracy FROM v GROUP BY task, method
+"""

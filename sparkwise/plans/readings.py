@@ -17,6 +17,7 @@ from ..operators.solar_fill import night_flags, solar_night_fill as fill_night_s
 from ..operators.stats import approx_quantiles, pairwise_pearson
 from ..session import shared_dir
 from ..sources.readings_store import ingest_to_tables, read_clean, read_quarantine, upsert_quarantine
+from ..sources.series_text import ingest_series
 from ..sources.tables import READING_MEASURES, read_table
 
 
@@ -55,6 +56,12 @@ def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, path)
 
 
+def series_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published series files as one typed table of hourly values per area; bad lines go to a table of their own."""
+    lines, areas = read_table(spark, data_dir, "series_lines"), read_table(spark, data_dir, "grid_areas")
+    return ingest_series(lines, areas, shared_dir(spark, "series"))
+
+
 def hourly_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hourly_area_totals(_clean(spark, data_dir))
 
@@ -188,3 +195,22 @@ READINGS_CORRELATION_SQL = "\nUNION ALL\n".join(
 FROM ({CLEAN_READINGS_SQL})"""
     for a, b in _PAIRS
 )
+
+_SERIES_NUMBER = "regexp_full_match(trim(v), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+SERIES_FILES_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM series_lines),
+h AS (SELECT file_id, len(string_split(line, ',')) AS n, unnest(string_split(line, ',')) AS name,
+             generate_subscripts(string_split(line, ','), 1) AS i FROM l WHERE line_no = 1),
+c AS (SELECT file_id, i, area_code, m AS measure FROM h, grid_areas, (SELECT unnest({READING_MEASURES}) AS m)
+      WHERE trim(replace(name, '"', '')) = area_code || '_' || m),
+t AS (SELECT file_id, n, i FROM h WHERE trim(replace(name, '"', '')) = 'utc_timestamp'),
+d AS (SELECT l.file_id, line_no, string_split(line, ',') AS f, try_cast(f[t.i] AS TIMESTAMPTZ) AS utc_timestamp
+      FROM l JOIN t USING (file_id) WHERE line_no > 1 AND len(string_split(line, ',')) = n),
+x AS (SELECT file_id, line_no, utc_timestamp, area_code, measure, f[i] AS v FROM d JOIN c USING (file_id) WHERE utc_timestamp IS NOT NULL),
+ok AS (SELECT * FROM x WHERE (file_id, line_no) NOT IN (
+         SELECT (file_id, line_no) FROM x WHERE trim(v) <> '' AND NOT {_SERIES_NUMBER})),
+w AS (SELECT * FROM ok QUALIFY line_no = max(line_no) OVER (PARTITION BY file_id, utc_timestamp))
+SELECT file_id, area_code, utc_timestamp,
+       {', '.join(f"max(try_cast(v AS DOUBLE)) FILTER (WHERE measure = '{m}') AS {m}" for m in READING_MEASURES)}
+FROM w GROUP BY ALL HAVING count(try_cast(v AS DOUBLE)) > 0
+"""

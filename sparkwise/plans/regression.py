@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import hash_bucket
 from ..operators import linear as L
 from ..operators.clean import once_per_key
-from ..operators.moments import column_moments, grouped_moments
+from ..operators.moments import Moments, column_moments, grouped_moments
 from ..operators.pca import fit_pca, loadings_frame, pca_from_moments
 from ..operators.readings import clean_readings
 from ..operators.sampling import contiguous_folds
@@ -180,8 +180,6 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def standardized(m):
         # Standardising features by training constants rescales moments linearly.
-        from ..operators.moments import Moments
-
         shift = np.zeros(len(HOUSING_FIELDS))
         shift[idx] = train.mean[idx]
         return Moments(m.columns, m.n, (m.mean - shift) / scale, m.m2 / np.outer(scale, scale))
@@ -224,10 +222,12 @@ def vif_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vif_prune(spark: SparkSession, data_dir: str, limit: float = 5.0) -> DataFrame:
-    """Drop the feature with the highest VIF until none exceeds ``limit``; one data pass."""
-    m = column_moments(read_table(spark, data_dir, "tumor_samples"), TUMOR_MEASURES)
-    remaining = list(TUMOR_MEASURES)
+def prune_by_vif(m: Moments, features: list[str], limit: float) -> tuple[list[str], dict[str, tuple[int, float]]]:
+    """Drop the feature with the highest VIF (ties: the first name) until none exceeds ``limit``.
+
+    Returns the features left, and the order and VIF at which each other one went.
+    """
+    remaining = list(features)
     dropped: dict[str, tuple[int, float]] = {}
     while len(remaining) > 1:
         v = _vif(m, remaining)
@@ -237,6 +237,13 @@ def vif_prune(spark: SparkSession, data_dir: str, limit: float = 5.0) -> DataFra
             break
         dropped[worst] = (len(dropped) + 1, top)
         remaining.remove(worst)
+    return remaining, dropped
+
+
+def vif_prune(spark: SparkSession, data_dir: str, limit: float = 5.0) -> DataFrame:
+    """Which tumour features stay when the highest VIF goes first until none exceeds ``limit``; one data pass."""
+    m = column_moments(read_table(spark, data_dir, "tumor_samples"), TUMOR_MEASURES)
+    remaining, dropped = prune_by_vif(m, TUMOR_MEASURES, limit)
     final = _vif(m, remaining) if len(remaining) > 1 else {f: (0.0, 1.0, 1.0) for f in remaining}
     rows = [
         (f, f not in dropped, dropped[f][0] if f in dropped else None, dropped[f][1] if f in dropped else final[f][2])

@@ -75,6 +75,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("width", _I), ("pixels", T.ArrayType(_I, True)),
     ),
     "housing_lines": _schema(("file_id", _L), ("line_no", _I), ("line", _S)),
+    "series_lines": _schema(("file_id", _L), ("line_no", _I), ("line", _S)),
     "curve_points": _schema(("point_id", _L), ("x_train", _D), ("y_train", _D), ("x_test", _D), ("y_test", _D)),
     "predictions": _schema(
         ("prediction_id", _L), ("task", _S), ("model_name", _S), ("run", _I), ("example_id", _L),
