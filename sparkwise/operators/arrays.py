@@ -1,8 +1,8 @@
 """Vectorised NumPy maps over an array column, in Arrow batches.
 
-Used where a row needs a dense linear-algebra step (a projection onto many
-directions, a random feature map) that would be a very large expression if
-unrolled into Spark SQL.
+Used where a row needs a dense linear-algebra step (distances to many centres,
+a random feature map) that would be a very large expression if unrolled into
+Spark SQL.
 """
 
 from __future__ import annotations
@@ -34,17 +34,6 @@ def map_matrix(df: DataFrame, in_col: str, out_col: str, fn: Callable[[np.ndarra
     return df.mapInPandas(run, schema)
 
 
-def affine(matrix: np.ndarray, center: np.ndarray | None = None) -> Callable[[np.ndarray], np.ndarray]:
-    """x -> (x - center) @ matrix.T"""
-    m = np.asarray(matrix, dtype=np.float64)
-    c = None if center is None else np.asarray(center, dtype=np.float64)
-
-    def fn(x: np.ndarray) -> np.ndarray:
-        return (x - c if c is not None else x) @ m.T
-
-    return fn
-
-
 def random_fourier(w: np.ndarray, b: np.ndarray, scale: float = 1.0) -> Callable[[np.ndarray], np.ndarray]:
     """x -> sqrt(2 / D) cos(W x / scale + b): random features of an RBF kernel."""
     d = len(b)

@@ -13,17 +13,15 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_bucket
 from ..operators import classifiers as C
-from ..operators.arrays import affine, map_matrix, random_fourier
-from ..operators.glm import fit_logistic, fit_logistic_grid, fit_svm_grid
+from ..operators.arrays import map_matrix, random_fourier
+from ..operators.glm import fit_hinge_svm, fit_logistic, fit_logistic_grid, fit_svm_grid
 from ..operators import knn as K
 from ..operators.images import valid_images
-from ..operators.moments import array_moments
-from ..operators.pca import pca_from_moments
 from ..operators.scale import StandardScaler
 from ..operators.trees import BoostedStumps, tree_votes
 from ..session import shared_dir
@@ -40,12 +38,6 @@ def _tumors(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "tumor_samples")
 
 
-def _standardized_tumors(spark, data_dir, rows: DataFrame | None = None) -> DataFrame:
-    df = _tumors(spark, data_dir)
-    scaler = StandardScaler(TUMOR_MEASURES).fit(df if rows is None else rows)
-    return C.assemble(scaler.transform(df), TUMOR_MEASURES)
-
-
 def _tumor_arrays(spark, data_dir, rows: DataFrame | None = None) -> DataFrame:
     """Tumour rows with ``x``, the 30 measures standardised by mean and population deviation."""
     df = _tumors(spark, data_dir)
@@ -78,12 +70,10 @@ def logistic_penalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft-margin linear SVM (C = 1) on standardised measures: scores and support rows."""
-    df = _standardized_tumors(spark, data_dir).withColumn("label", F.col("diagnosis").cast("double")).persist()
-    model = C.linear_svm(df.count(), 1.0, max_iter=300, tol=1e-9).fit(df)
-    y = F.when(F.col("diagnosis") == 1, 1.0).otherwise(-1.0)
-    score = vector_to_array(F.col("rawPrediction"))[1]
-    out = model.transform(df).select("sample_id", "diagnosis", score.alias("score"))
-    return out.withColumn("is_support", y * F.col("score") <= 1 + 1e-6)
+    df = _tumor_arrays(spark, data_dir).withColumn("y", F.when(F.col("diagnosis") == 1, 1.0).otherwise(-1.0))
+    fit = fit_hinge_svm(df, "x", "y", c=1.0)
+    out = df.select("sample_id", "diagnosis", "y", fit.margin(F.col("x")).alias("score"))
+    return out.select("sample_id", "diagnosis", "score", (F.col("y") * F.col("score") <= 1 + 1e-6).alias("is_support"))
 
 
 def _tumor_split(spark, data_dir, cut: int = 67):
@@ -332,36 +322,13 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 8) -> DataFrame
     return spark.createDataFrame(rows, "k int, weights string, mean_accuracy double, std double, rank int, test_accuracy double")
 
 
-def knn_approx(spark: SparkSession, data_dir: str, k: int = 5, dims: int = 40, widen: int = 4) -> DataFrame:
-    """Approximate k-NN of handwritten images: search in a principal subspace, re-rank exactly.
-
-    Candidates come from a blocked search over the first ``dims`` principal
-    components (one moments pass over the pixels), ``widen * k`` per query;
-    they are re-ranked by the exact distance on full pixels, joined in by id.
-    The quadratic part of the search runs on ``dims`` instead of 784 values.
-    """
-    df = valid_images(read_table(spark, data_dir, "images"), [HANDWRITTEN])
-    fit = pca_from_moments(array_moments(df.where(F.col("split") == "train"), "pixels", 784), standardize=False)
-    comps = fit.components[:dims]
-    center = fit.center
-
-    def project(frame: DataFrame, id_name: str) -> DataFrame:
-        base = frame.select(F.col("image_id").alias(id_name), "label", "pixels")
-        return map_matrix(base, "pixels", "v", affine(comps, center))
-
-    train = project(df.where(F.col("split") == "train"), "rid")
-    test = project(df.where(F.col("split") == "test"), "qid")
-    cands = K.knn_candidates(test.select("qid", "v"), train.select("rid", "v", "label"), widen * k)
-    full_q = test.select("qid", F.col("pixels").alias("qp"))
-    full_r = train.select("rid", F.col("pixels").alias("rp"))
-    exact = cands.select("qid", "rid", "label").join(full_q, "qid").join(full_r, "rid").withColumn(
-        "dist", F.sqrt(F.aggregate(F.zip_with("qp", "rp", lambda a, b: (a - b) * (a - b)), F.lit(0), lambda acc, v: acc + v).cast("double"))
-    )
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    reranked = exact.select("qid", "rid", "label", "dist").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    pred = K.vote(reranked, k, "uniform")
-    return test.select(F.col("qid").alias("image_id"), "label").join(pred.withColumnRenamed("qid", "image_id"), "image_id").select(
-        "image_id", "label", "predicted")
+def knn_approx(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.98) -> DataFrame:
+    """Vote of the k nearest handwritten images, searched for only in the cells near each query."""
+    train, test = _knn_sets(valid_images(read_table(spark, data_dir, "images"), [HANDWRITTEN]))
+    pred = K.vote(K.nearby_candidates(test.select("qid", "v"), train, k, recall), k)
+    return test.select(F.col("qid").alias("image_id"), "label").join(
+        pred.withColumnRenamed("qid", "image_id"), "image_id"
+    ).select("image_id", "label", "predicted")
 
 
 def _digit_vectors(spark, data_dir):
