@@ -33,8 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    kept = drop_repeated_lines(docs, min_docs=10)
+    """Documents without the lines that ten or more of them share, but for each line's first occurrence.
+
+    As that one stays, a text with many copies keeps its lines in the first of them.
+    """
+    kept = drop_repeated_lines(docs, min_docs=10, keep_first=True)
     return _with_text(kept, F.array_join("lines", "\n"), docs.columns)
 
 

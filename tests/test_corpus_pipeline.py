@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline one after the other."""
+
+import corpus_pipeline
+
+
+def test_one_copy_of_a_text_with_many_copies_stays(spark):
+    # Texts made up for this test.
+    copied = "\n".join(f"line {n} of a text that was copied many times" for n in range(8))
+    rows = [(n, copied if n % 2 else f"text {n} stands here once, with words{n} of its{n} own{n}") for n in range(24)]
+    docs = spark.createDataFrame([(n, t, len(t)) for n, t in rows], "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    kept = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert kept[1] == copied and list(kept.values()).count(copied) == 1
+    assert all(kept[n] == t for n, t in rows if n % 2 == 0)
