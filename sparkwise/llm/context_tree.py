@@ -1,22 +1,31 @@
-"""Context-tree weighting over bytes: counts, the weighted tree and its predictions.
+"""Context-tree weighting over bytes: counts, the weighted trees and their predictions.
 
 A byte is predicted from the bytes before it. It is split into eight binary
-decisions (most significant bit first), each with its own context tree. Every
-node of a tree holds a Krichevsky-Trofimov estimate from the decisions seen
-after its context; the tree mixes the estimates of all depths with the
-weights that context-tree weighting prescribes.
-
-Contexts are kept if they hold at least ``1 / fineness`` of all training bytes,
-so a level of the tree has at most ``fineness`` contexts however large the
-corpus is. Bytes after a context that was not kept are predicted from its
-longest kept suffix.
+decisions (most significant bit first), and each decision, told by the bits
+before it, has its own context tree. Every node of a tree holds a
+Krichevsky-Trofimov estimate from the decisions seen after its context; the
+tree mixes the estimates of all depths with the weights that context-tree
+weighting prescribes.
+
+A tree keeps every context after which its decision was seen ``LEAST`` times,
+however large the corpus is, so the model grows with the corpus. What was seen
+after rarer contexts forms one more child of the longest kept suffix; it
+predicts what follows contexts that are new.
+
+Trees are cut at contexts of ``STEM`` bytes: all that lies above one such
+context is a subtree that can be weighted on its own. The stem below, with at
+most the strings of ``STEM`` bytes that the corpus holds, joins the subtrees.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 DEPTH = 6
+STEM = 3
+LEAST = 2
 
 
 def grams(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -52,83 +61,106 @@ def _kt(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return log_p, (ones + 0.5) / (zeros + ones + 1)
 
 
-class ContextTree:
-    """The fitted model: log2 probability of each byte after each kept context.
+class Nodes(NamedTuple):
+    """Nodes of one length of context and one bit: sorted names, log probabilities of what was seen, and its counts."""
 
-    ``contexts[d]`` holds the kept contexts of length d in ascending order, and
-    ``log2p[first[d] + i]`` the 256 log probabilities after the i-th of them.
-    """
+    names: np.ndarray
+    log_p: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
 
-    def __init__(self, contexts: list[np.ndarray], log2p: np.ndarray):
-        self.contexts = contexts
-        self.first = np.cumsum([0, *map(len, contexts)])
-        self.log2p = log2p
-
-    @classmethod
-    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ContextTree:
-        """``levels[d]``: kept contexts of length d, the bytes seen after them, and how often."""
-        contexts = [np.unique(c) for c, _, _ in levels]
-        contexts[0] = np.zeros(1, np.int64)
-        first = np.cumsum([0, *map(len, contexts)])
-        counts = np.zeros((first[-1], 256), np.float32)
-        for d, (c, byte, n) in enumerate(levels):
-            counts[first[d] + np.searchsorted(contexts[d], c), byte] = n
-        parents = [np.zeros(0, np.int64)]
-        rest = counts.copy()
-        for d in range(1, len(contexts)):
-            parents.append(np.searchsorted(contexts[d - 1], contexts[d] & ((1 << (8 * (d - 1))) - 1)))
-            np.subtract.at(rest, first[d - 1] + parents[d], counts[first[d] : first[d + 1]])
-        log2p = np.zeros_like(counts)
-        for bit in range(8):
-            wide = 1 << bit
-            split = counts.reshape(-1, wide, 2, 128 >> bit).sum(3)
-            split_rest = np.maximum(rest.reshape(-1, wide, 2, 128 >> bit).sum(3), 0)
-            for at in range(0, wide, 16):
-                some = slice(at, at + 16)
-                one = _weighted(split[:, some].astype(float), split_rest[:, some].astype(float), parents, first)
-                part = log2p.reshape(-1, wide, 2, 128 >> bit)[:, some]
-                part[:, :, 1] += np.log2(one)[..., None]
-                part[:, :, 0] += np.log2(1 - one)[..., None]
-        return cls(contexts, log2p)
-
-    def score(self, keys: np.ndarray) -> np.ndarray:
-        """Log2 probability of each gram's last byte given the bytes before it."""
-        context, row = keys >> 8, np.zeros(len(keys), np.int64)
-        inside = np.arange(len(keys))
-        for d in range(1, len(self.contexts)):
-            kept = self.contexts[d]
-            if not len(kept) or not len(inside):
-                break
-            want = context[inside] & ((1 << (8 * d)) - 1)
-            at = np.minimum(np.searchsorted(kept, want), len(kept) - 1)
-            hit = kept[at] == want
-            inside = inside[hit]
-            row[inside] = self.first[d] + at[hit]
-        return self.log2p[row, keys & 255].astype(float)
 
+class Weights(NamedTuple):
+    """For the same nodes: own prediction of a one, weight of stopping here, and the prediction after new contexts."""
+
+    names: np.ndarray
+    own: np.ndarray
+    stop: np.ndarray
+    after_rest: np.ndarray
+
+
+class Predictions(NamedTuple):
+    """For the same nodes: the part of the prediction that is settled, the weight left for longer contexts, and the probability of a one."""
+
+    names: np.ndarray
+    settled: np.ndarray
+    left: np.ndarray
+    one: np.ndarray
 
-def _weighted(counts: np.ndarray, rest: np.ndarray, parents: list[np.ndarray], first: np.ndarray) -> np.ndarray:
-    """Probability of a one at each binary decision after each context, mixed over all depths.
 
-    Bytes whose longer context was not kept form one more child of a context,
-    a leaf with an estimate of its own.
+def _name_mask(length: int, bit: int) -> int:
+    return (1 << (8 * length + bit)) - 1
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order with the sums of ``n``. Sorted runs are merged, not sorted anew."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def weigh(keys: np.ndarray, n: np.ndarray, longest: int, shortest: int, above: list[Nodes] | None = None) -> tuple[list[list[Weights]], list[Nodes]]:
+    """Weights for contexts of ``longest`` to ``shortest`` bytes, by bit and then by length, shortest first.
+
+    ``keys`` are grams seen ``n`` times. ``above`` holds for each bit the kept
+    nodes one byte longer than ``longest``. Also returns the shortest nodes.
     """
-    log_own, own = _kt(counts[..., 0], counts[..., 1])
-    log_rest, after_rest = _kt(rest[..., 0], rest[..., 1])
-    below = log_rest
-    stop = np.ones_like(own)
-    deepest = len(first) - 2
-    for d in range(deepest, -1, -1):
-        level = slice(first[d], first[d + 1])
-        mixed = log_own[level]
-        if d < deepest:
-            mixed = np.logaddexp(log_own[level], below[level]) - np.log(2)
-            stop[level] = np.exp(log_own[level] - np.log(2) - mixed)
-        if d:
-            np.add.at(below, first[d - 1] + parents[d], mixed)
-    seen, left = stop * own, 1 - stop
-    for d in range(1, deepest + 1):
-        level, above = slice(first[d], first[d + 1]), first[d - 1] + parents[d]
-        seen[level] = seen[above] + left[above] * seen[level]
-        left[level] *= left[above]
-    return np.clip(seen + left * after_rest, 1e-9, 1 - 1e-9)
+    weights: list[list[Weights]] = [[] for _ in range(8)]
+    nodes = list(above or [])
+    for length in range(longest, shortest - 1, -1):
+        keys, n = summed(keys & _name_mask(length, 8), n)
+        below = []
+        for bit in range(8):
+            names = keys >> (8 - bit)
+            first = np.flatnonzero(np.diff(names, prepend=-1))
+            held = np.add.reduceat(n, first) if len(first) else n
+            ones = np.add.reduceat(n * (keys >> (7 - bit) & 1), first) if len(first) else n
+            kept = held >= LEAST
+            names, ones, zeros = names[first][kept], ones[kept].astype(float), (held - ones)[kept].astype(float)
+            log_own, own = _kt(zeros, ones)
+            mixed, stop, after_rest = log_own, np.ones_like(own), own
+            if nodes:
+                longer = nodes[bit]
+                at = np.searchsorted(names, longer.names & _name_mask(length, bit))
+                under = [np.bincount(at, x, len(names)) for x in longer[1:]]
+                log_rest, after_rest = _kt(zeros - under[1], ones - under[2])
+                mixed = np.logaddexp(log_own, under[0] + log_rest) - np.log(2)
+                stop = np.exp(log_own - np.log(2) - mixed)
+            weights[bit].insert(0, Weights(names, own, stop, after_rest))
+            below.append(Nodes(names, mixed, zeros, ones))
+        nodes = below
+    return weights, nodes
+
+
+def predict(weights: list[list[Weights]], shortest: int, stem: list[list[Predictions]] | None = None) -> list[list[Predictions]]:
+    """Predictions of the weighted nodes; those of ``stem``, which end one byte before ``shortest``, come first."""
+    out = []
+    for bit in range(8):
+        found = list(stem[bit]) if stem else []
+        for length, (names, own, stop, after_rest) in enumerate(weights[bit], shortest):
+            settled, left = np.zeros(len(names)), np.ones(len(names))
+            if length:
+                at = np.searchsorted(found[-1].names, names & _name_mask(length - 1, bit))
+                settled, left = found[-1].settled[at], found[-1].left[at]
+            settled, left = settled + left * stop * own, left * (1 - stop)
+            found.append(Predictions(names, settled, left, np.clip(settled + left * after_rest, 1e-9, 1 - 1e-9)))
+        out.append(found)
+    return out
+
+
+def score(keys: np.ndarray, predictions: list[list[Predictions]]) -> np.ndarray:
+    """Log2 probability of each gram's last byte given the bytes before it."""
+    total = np.zeros(len(keys))
+    for bit, lengths in enumerate(predictions):
+        one, inside = np.full(len(keys), 0.5), np.arange(len(keys))
+        for length, nodes in enumerate(lengths):
+            if not len(nodes.names):
+                break
+            want = (keys[inside] & _name_mask(length, 8)) >> (8 - bit)
+            at = np.minimum(np.searchsorted(nodes.names, want), len(nodes.names) - 1)
+            hit = nodes.names[at] == want
+            inside = inside[hit]
+            one[inside] = nodes.one[at[hit]]
+        total += np.log2(np.where(keys >> (7 - bit) & 1, one, 1 - one))
+    return total

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,13 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwise.llm.context_tree import DEPTH, ContextTree, grams
+from sparkwise.llm.context_tree import DEPTH, STEM, Nodes, Predictions, grams, predict, score, summed, weigh
 from sparkwise.llm.storage import stored
 
-FINENESS = 1 << 16
-DOCUMENTS_PER_BLOCK = 4000
-SLICE_BYTES = 4 << 20
+DOCUMENTS_PER_BLOCK = 12000
+SUBTREE_PARTS_PER_BLOCK = 4
+SLICE_BYTES = 2 << 20
 END = "\0"
+ASKED = "block int, word string, n long, bucket int, grams binary, times binary"
+ASKED_ARROW = pa.schema({"block": pa.int32(), "word": pa.string(), "n": pa.int64(), "bucket": pa.int32(), "grams": pa.binary(), "times": pa.binary()})
 
 
 def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -31,9 +34,10 @@ def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id",
     one more byte, the end; null and empty texts consist of it alone. Where
     ``trains`` is null the document is only scored.
 
-    Word counts grow with the corpus, so they are joined to the documents, not
-    broadcast: documents are dealt to blocks, each block asks once for the
-    counts of its distinct words. The byte model has a fixed greatest size.
+    Both models grow with the corpus, so they are joined to the documents, not
+    broadcast: documents are dealt to blocks, and each block asks once for the
+    counts of its distinct words and for the probabilities of its distinct
+    grams (a byte with its context). Grams travel packed, by bucket of a hash.
     """
     blocks = max(1, -(-docs.count() // DOCUMENTS_PER_BLOCK))
     texts = docs.select(
@@ -42,17 +46,24 @@ def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id",
         F.coalesce(trains, F.lit(False)).alias("trains"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     )
-    tree = docs.sparkSession.sparkContext.broadcast(fit_context_tree(texts.where("trains").select("text")))
-    asked = stored(texts.groupBy("block").applyInArrow(_block_words, "block int, word string, n long"), "block-words")
-    totals = stored(asked.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+
+    def ask(documents: pa.Table) -> Iterator[pa.RecordBatch]:
+        yield from _block_words(documents).to_batches()
+        yield from _block_grams(documents, blocks)
+
+    asked = stored(texts.groupBy("block").applyInArrow(lambda t: pa.Table.from_batches(ask(t)), ASKED), "asked")
+    words = asked.where("word is not null").select("block", "word", "n")
+    totals = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     size = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    answers = asked.join(totals, "word").select("block", "word", "total")
+    counts = words.join(totals, "word").select("block", "word", "total", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("log2p"))
+    chances = gram_chances(asked.where("bucket is not null").select("block", "bucket", "grams", "times"), blocks)
+    answers = counts.unionByName(chances.withColumns({"word": F.lit(None).cast("string"), "total": F.lit(None).cast("long")}))
 
-    def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(documents, counts, size[0], size[1], tree.value)
+    def score_block(documents: pa.Table, found: pa.Table) -> pa.Table:
+        return _score_block(documents, found, size[0], size[1], blocks)
 
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score,
+        score_block,
         "id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double",
     )
 
@@ -67,88 +78,189 @@ def _words(texts: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     return encoded, np.concatenate([owners.filter(real).to_numpy(), np.arange(len(texts))])
 
 
+def _slices(documents: pa.Table) -> Iterator[pa.Table]:
+    """Runs of documents with a few megabytes of text; a longer text is a run of its own."""
+    ends = np.cumsum(pc.binary_length(documents["text"]).to_numpy().astype(np.int64) + 1)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        # A copy: splitting texts of a slice that shares its buffers gives broken words.
+        yield documents.take(pa.array(np.arange(start, end)))
+        start = end
+
+
 def _block_words(documents: pa.Table) -> pa.Table:
     """The distinct words of a block, each with its count in the training documents."""
-    encoded, owners = _words(documents["text"])
-    trains = documents["trains"].to_numpy()[owners]
-    counts = np.bincount(encoded.indices.to_numpy()[trains], minlength=len(encoded.dictionary))
-    block = pa.repeat(documents["block"][0], len(counts))
-    return pa.table({"block": block, "word": encoded.dictionary.cast(pa.string()), "n": counts.astype(np.int64)})
-
-
-def _score_block(documents: pa.Table, counts: pa.Table, train_tokens: int, distinct: int, tree: ContextTree) -> pa.Table:
-    encoded, owners = _words(documents["text"])
-    at = pc.index_in(encoded.dictionary.cast(pa.string()), counts["word"].combine_chunks()).to_numpy()
-    seen = counts["total"].to_numpy()[at][encoded.indices.to_numpy()]
-    rows = documents.num_rows
-    base = np.bincount(owners, np.log10((seen + 1) / (train_tokens + distinct + 1)), rows)
-    bits, lengths = _code_lengths([t.encode().lower() + b"\0" for t in documents["text"].to_pylist()], tree)
-    return pa.table(
-        {
-            "id": documents["id"],
-            "trains": documents["trains"],
-            "n_tokens": np.bincount(owners, minlength=rows).astype(np.int64),
-            "n_known": np.bincount(owners[seen > 0], minlength=rows).astype(np.int64),
-            "train_tokens": np.full(rows, train_tokens, np.int64),
-            "base_score": base,
-            "score": -bits * np.log10(2),
-            "bits_per_byte": bits / lengths,
-        }
-    )
+    found = []
+    for some in _slices(documents):
+        encoded, owners = _words(some["text"])
+        trains = some["trains"].to_numpy()[owners]
+        counts = np.bincount(encoded.indices.to_numpy()[trains], minlength=len(encoded.dictionary))
+        found.append(pa.table({"word": encoded.dictionary.cast(pa.string()), "n": counts.astype(np.int64)}))
+    words = pa.concat_tables(found).group_by("word").aggregate([("n", "sum")])
+    rows = len(words)
+    nulls = [pa.nulls(rows, kind) for kind in ASKED_ARROW.types[3:]]
+    return pa.table([pa.repeat(documents["block"][0], rows), words["word"], words["n_sum"], *nulls], ASKED_ARROW)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as the compressed bytes of their steps, all lowest bytes first: sorted or small ones become short."""
+    return zlib.compress(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T).view("<i8").ravel())
+
+
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+
+
+def _encoded(documents: pa.Table) -> list[bytes]:
+    return [t.encode().lower() + b"\0" for t in documents["text"].to_pylist()]
+
+
+def _distinct_grams(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of a block in ascending order, each with its count in the training documents."""
+    keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for some in _slices(documents):
+        found, lengths = grams(_encoded(some))
+        marked, n = np.unique(found << 1 | np.repeat(some["trains"].to_numpy(), lengths), return_counts=True)
+        keys, times = summed(np.concatenate([keys, marked >> 1]), np.concatenate([times, n * (marked & 1)]))
+    return keys, times
+
+
+def _block_grams(documents: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
+    keys, times = _distinct_grams(documents)
+    bucket = _buckets(keys, buckets)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for name in np.unique(bucket):
+        own = order[edges[name] : edges[name + 1]]
+        row = {"block": documents["block"][0].as_py(), "word": None, "n": None, "bucket": int(name), "grams": _pack(keys[own]), "times": _pack(times[own])}
+        yield pa.RecordBatch.from_pylist([row], ASKED_ARROW)
+
 
+def _score_block(documents: pa.Table, found: pa.Table, train_tokens: int, distinct: int, buckets: int) -> pa.Table:
+    counts, chances = found.filter(pc.is_valid(found["word"])), found.filter(pc.is_valid(found["bucket"]))
+    words, totals = counts["word"].combine_chunks(), counts["total"].to_numpy()
+    keys, log2p = _known_grams(documents, chances, buckets)
+    scored = []
+    for some in _slices(documents):
+        encoded, owners = _words(some["text"])
+        at = pc.index_in(encoded.dictionary.cast(pa.string()), words).to_numpy()
+        seen = totals[at][encoded.indices.to_numpy()]
+        rows = some.num_rows
+        bits, lengths = _code_lengths(_encoded(some), keys, log2p)
+        scored.append(
+            pa.table(
+                {
+                    "id": some["id"],
+                    "trains": some["trains"],
+                    "n_tokens": np.bincount(owners, minlength=rows).astype(np.int64),
+                    "n_known": np.bincount(owners[seen > 0], minlength=rows).astype(np.int64),
+                    "train_tokens": np.full(rows, train_tokens, np.int64),
+                    "base_score": np.bincount(owners, np.log10((seen + 1) / (train_tokens + distinct + 1)), rows),
+                    "score": -bits * np.log10(2),
+                    "bits_per_byte": bits / lengths,
+                }
+            )
+        )
+    return pa.concat_tables(scored)
 
-def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Runs of texts of a few megabytes; a longer text is a run of its own."""
-    some: list[bytes] = []
-    size = 0
-    for text in texts:
-        if some and size + len(text) > SLICE_BYTES:
-            yield some
-            some, size = [], 0
-        some.append(text)
-        size += len(text)
-    if some:
-        yield some
-
-
-def _code_lengths(texts: list[bytes], tree: ContextTree) -> tuple[np.ndarray, np.ndarray]:
-    """Bits that the tree needs for each text, and the texts' lengths in bytes."""
-    bits, sizes = [], []
-    for some in _slices(texts):
-        keys, lengths = grams(some, len(tree.contexts) - 1)
-        distinct, where = np.unique(keys, return_inverse=True)
-        bits.append(np.bincount(np.repeat(np.arange(len(some)), lengths), -tree.score(distinct)[where], len(some)))
-        sizes.append(lengths)
-    return np.concatenate(bits), np.concatenate(sizes)
-
-
-def fit_context_tree(texts: DataFrame, depth: int = DEPTH, fineness: int = FINENESS) -> ContextTree:
-    """The byte model of ``texts(text)``, A-Z in lower case.
-
-    Bytes are counted with their contexts over the whole table. The driver
-    gets the contexts that hold at least ``1 / fineness`` of all bytes, at most
-    ``fineness`` for each length up to ``depth``.
+
+def _known_grams(documents: pa.Table, chances: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of a block in ascending order, with the log2 probabilities that answer them."""
+    keys = _distinct_grams(documents)[0]
+    order = np.argsort(_buckets(keys, buckets), kind="stable")
+    parts = sorted(zip(chances["bucket"].to_pylist(), chances["log2p"].to_pylist()))
+    log2p = np.empty(len(keys), np.float32)
+    log2p[order] = np.frombuffer(b"".join(p for _, p in parts), "<f4")
+    return keys, log2p
+
+
+def _code_lengths(texts: list[bytes], keys: np.ndarray, log2p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that the byte model needs for each text, and the texts' lengths in bytes."""
+    found, lengths = grams(texts)
+    distinct, where = np.unique(found, return_inverse=True)
+    costs = -log2p[np.searchsorted(keys, distinct)].astype(float)
+    return np.bincount(np.repeat(np.arange(len(texts)), lengths), costs[where], len(texts)), lengths
+
+
+def gram_chances(asked: DataFrame, buckets: int) -> DataFrame:
+    """``(block, bucket, log2p)``: for the packed grams of each row of ``asked`` their log2 probabilities, in the same order.
+
+    Counts are summed by bucket. Subtrees of the context trees are weighted in
+    parts, each with all contexts that end in the same ``STEM`` bytes. The
+    driver joins them at the stem, whose size does not follow the corpus, and
+    hands the stem's predictions to the subtrees.
     """
+    parts = buckets * SUBTREE_PARTS_PER_BLOCK
+
+    def total(packed: pa.Table) -> pa.Table:
+        keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for k, t in zip(packed["grams"], packed["times"]):
+            keys, times = summed(np.concatenate([keys, _unpack(k.as_py())]), np.concatenate([times, _unpack(t.as_py())]))
+        return pa.table({"part": _buckets(keys >> 8 & ((1 << 8 * STEM) - 1), parts), "gram": keys, "n": times})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = asked.select("bucket", "grams", "times").groupBy("bucket").applyInArrow(total, "part int, gram long, n long")
+    subtrees = stored(counted.groupBy("part").applyInArrow(_subtree, "grams binary, times binary, bit int, node long, log_p double, zeros double, ones double"), "subtrees")
+    ends = subtrees.where("bit is not null").groupBy("bit", "node").agg(*(F.sum(c).alias(c) for c in ("log_p", "zeros", "ones")))
+    stem = asked.sparkSession.sparkContext.broadcast(_stem(ends.toArrow()))
+
+    def score_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            for some in _slices([t.encode().lower() + b"\0" for t in batch.column(0).to_pylist()]):
-                new, times = np.unique(grams(some, depth)[0], return_counts=True)
-                keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate([counts, times]), len(keys)).astype(np.int64)
-            yield pa.record_batch([pa.array(keys), pa.array(counts)], ["gram", "n"])
-
-    counted = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counted = stored(counted, "byte-contexts")
-    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    masks = F.create_map(*(F.lit(x) for d in range(depth + 1) for x in (d, (1 << (8 * (d + 1))) - 1)))
-    levels = counted.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-    levels = levels.groupBy("length", F.col("gram").bitwiseAND(masks[F.col("length")]).alias("gram")).agg(F.sum("n").alias("n"))
-    levels = stored(levels.withColumn("context", F.shiftright("gram", 8)), "context-levels")
-    kept = levels.groupBy("length", "context").agg(F.sum("n").alias("held")).where((F.col("held") >= total / fineness) | (F.col("length") == 0))
-    rows = levels.join(F.broadcast(kept), ["length", "context"]).select("length", "context", F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
-    found = rows.toArrow()
-    length = found["length"].to_numpy()
-    columns = [found[c].to_numpy() for c in ("context", "byte", "n")]
-    return ContextTree.fit([tuple(c[length == d] for c in columns) for d in range(depth + 1)])
+            for k, t in zip(batch["grams"], batch["times"]):
+                keys, times = _unpack(k.as_py()), _unpack(t.as_py())
+                seen = times > 0
+                weights, _ = weigh(keys[seen], times[seen], DEPTH, STEM)
+                log2p = score(keys, predict(weights, STEM, stem.value)).astype(np.float32)
+                yield pa.record_batch([pa.array(_buckets(keys, buckets)), pa.array(keys), pa.array(log2p)], ["bucket", "gram", "log2p"])
+
+    scored = subtrees.where("grams is not null").select("grams", "times").mapInArrow(score_subtrees, "bucket int, gram long, log2p float")
+
+    def answer(packed: pa.Table, scores: pa.Table) -> pa.Table:
+        keys = scores["gram"].to_numpy()
+        order = np.argsort(keys)
+        keys, log2p = keys[order], scores["log2p"].to_numpy()[order]
+        found = [log2p[np.searchsorted(keys, _unpack(k.as_py()))].astype("<f4").tobytes() for k in packed["grams"]]
+        return pa.table({"block": packed["block"], "bucket": packed["bucket"], "log2p": pa.array(found, pa.binary())})
+
+    questions = asked.select("block", "bucket", "grams").groupBy("bucket")
+    return questions.cogroup(scored.groupBy("bucket")).applyInArrow(answer, "block int, bucket int, log2p binary")
+
+
+def _subtree(counted: pa.Table) -> pa.Table:
+    """The packed grams of a part, then what the stem needs of them.
+
+    For bits 0 to 7 these are the sums over the shortest nodes by the node one
+    byte shorter; as bit 8 come the counts of the grams of the stem, in ``ones``.
+    """
+    keys, times = summed(counted["gram"].to_numpy(), counted["n"].to_numpy())
+    seen = times > 0
+    _, nodes = weigh(keys[seen], times[seen], DEPTH, STEM)
+    bits, names, sums = [], [], []
+    for bit, (own, *values) in enumerate(nodes):
+        shorter, at = np.unique(own & ((1 << (8 * (STEM - 1) + bit)) - 1), return_inverse=True)
+        names.append(shorter)
+        sums.append([np.bincount(at, v, len(shorter)) for v in values])
+        bits.append(np.full(len(shorter), bit, np.int32))
+    short, n = summed(keys[seen] & ((1 << 8 * STEM) - 1), times[seen])
+    names.append(short)
+    sums.append([np.zeros(len(short)), np.zeros(len(short)), n.astype(float)])
+    bits.append(np.full(len(short), 8, np.int32))
+    log_p, zeros, ones = (np.concatenate(x) for x in zip(*sums))
+    rows = len(log_p)
+    packed = [pa.array([p] + [None] * rows, pa.binary()) for p in (_pack(keys), _pack(times))]
+    rest = [pa.concat_arrays([pa.nulls(1, a.type), a]) for a in map(pa.array, (np.concatenate(bits), np.concatenate(names), log_p, zeros, ones))]
+    return pa.table([*packed, *rest], ["grams", "times", "bit", "node", "log_p", "zeros", "ones"])
+
+
+def _stem(ends: pa.Table) -> list[list[Predictions]]:
+    """Predictions for the contexts shorter than ``STEM`` bytes."""
+    bit, *columns = (ends[c].to_numpy() for c in ("bit", "node", "log_p", "zeros", "ones"))
+    above = [Nodes(*(c[bit == b] for c in columns)) for b in range(8)]
+    short = bit == 8
+    weights, _ = weigh(columns[0][short], columns[3][short].astype(np.int64), STEM - 1, 0, above)
+    return predict(weights, 0)

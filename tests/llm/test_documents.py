@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -169,6 +170,12 @@ def test_toxic_words_decide_the_grade(spark, no_docs):
     assert toxicity.fit_toxicity(no_docs, no_docs.select(F.col("doc_id").alias("id"), F.lit(1).alias("grade"))).weights == {}
 
 
+def whole_trees(texts):
+    """The byte model of a few texts, weighted in one piece."""
+    keys, n = np.unique(context_tree.grams(texts)[0], return_counts=True)
+    return context_tree.predict(context_tree.weigh(keys, n, context_tree.DEPTH, 0)[0], 0)
+
+
 def test_scores_match_a_direct_count_and_the_tree_is_a_distribution(spark, odd_docs, no_docs):
     rows = lm_scoring.score_documents(odd_docs, F.col("doc_id") < 5).collect()
     counts = Counter(w for n, t, *_ in ODD if n and n < 5 for w in [*(t or "").lower().split(), "\0"])
@@ -180,20 +187,45 @@ def test_scores_match_a_direct_count_and_the_tree_is_a_distribution(spark, odd_d
         row = by_id[doc_id]
         assert row["base_score"] == pytest.approx(base) and row["n_known"] == sum(w in counts for w in words)
         assert row["n_tokens"] == len(words) and row["train_tokens"] == total and row["score"] < 0
-    tree = lm_scoring.fit_context_tree(odd_docs.where("text is not null").select("text"))
-    assert np.exp2(tree.log2p).sum(1) == pytest.approx(1, abs=1e-4)
+    trained = [(t or "").lower().encode() + b"\0" for n, t, *_ in ODD if n and n < 5]
+    trees, contexts = whole_trees(trained), np.unique(context_tree.grams(trained)[0] >> 8)
+    every_byte = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    assert np.exp2(context_tree.score(every_byte, trees)).reshape(-1, 256).sum(1) == pytest.approx(1, abs=1e-4)
+    for doc_id, text, *_ in ODD:
+        keys = context_tree.grams([(text or "").lower().encode() + b"\0"])[0]
+        assert by_id[doc_id]["score"] == pytest.approx(context_tree.score(keys, trees).sum() * np.log10(2), rel=1e-5)
     assert lm_scoring.score_documents(no_docs, F.lit(True)).count() == 0
 
 
-def test_the_byte_model_learns_its_language(spark):
+def test_the_byte_model_learns_its_language():
     rng = np.random.default_rng(6)
     syllables = ["ba", "ko", "ri", "tu", "sen"]
     text = lambda: " ".join("".join(rng.choice(syllables, 3)) for _ in range(200))
-    known = spark.createDataFrame([(text(),) for _ in range(50)], "text string")
-    tree = lm_scoring.fit_context_tree(known)
-    keys = lambda t: context_tree.grams([t.encode()], len(tree.contexts) - 1)[0]
+    trees = whole_trees([text().encode() + b"\0" for _ in range(50)])
+    keys = lambda t: context_tree.grams([t.encode()])[0]
     own, other = text(), "".join(rng.permutation(list(text())))
-    assert -tree.score(keys(own)).mean() < 1.3 < 3 < -tree.score(keys(other)).mean()
+    assert -context_tree.score(keys(own), trees).mean() < 1.3 < 3 < -context_tree.score(keys(other), trees).mean()
+
+
+def test_rare_words_are_learnt_from_a_large_corpus_too(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "DOCUMENTS_PER_BLOCK", 100)
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghij ")
+    rare = "zyxwvutsrq" * 3
+    rows = [(n, "".join(rng.choice(letters, 4000))) for n in range(300)] + [(1000 + n, rare) for n in range(4)]
+    found = lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 1003)
+    assert found.where("id = 1003").first()["bits_per_byte"] < 3
+
+
+def test_words_of_a_large_block_are_counted_piece_by_piece():
+    texts = [f"Größe {n} word{n % 7} " * 40 for n in range(6000)]
+    trains = [n % 3 > 0 for n in range(6000)]
+    block = pa.table({"block": pa.array([0] * 6000, pa.int32()), "trains": trains, "text": texts})
+    assert block.nbytes > 2 * lm_scoring.SLICE_BYTES
+    found = lm_scoring._block_words(block).select(["word", "n"]).to_pylist()
+    counts = Counter({w: 0 for t in texts for w in t.lower().split()})
+    counts.update(w for t, known in zip(texts, trains) if known for w in [*t.lower().split(), "\0"])
+    assert len(found) == len(counts) and {r["word"]: r["n"] for r in found} == counts
 
 
 def test_personal_data_spans(spark, odd_docs, no_docs):
