@@ -74,22 +74,31 @@ def _placed(docs: DataFrame, id_column: str, text_column: str, source_column: st
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 7) -> DataFrame:
     """``(source, block, shard, slot)``: the blocks that the mix takes, and the output shard of each.
 
-    A source of ``source_size`` words has blocks of ``block_words``; its target
-    gives it a number of slots. Each slot draws its shard, so the counts of a
-    source over the shards are multinomial while their total is exact. A
-    slot's number, mapped through the source's permutation, is the block it
-    takes: no block comes again before all others of its source came.
+    A source of ``source_size`` words has blocks of ``block_words`` and perhaps
+    a shorter last one. It gets the number of slots whose words come nearest
+    to its target, and at least one if it has a target at all. Each slot draws
+    its shard, so the counts of a source over the shards are multinomial while
+    their total is exact. A slot's number, mapped through the source's
+    permutation, is the block it takes: the full blocks come first, then the
+    short one, and no block comes again before all others of its source came.
     """
-    blocks = F.ceil(F.col("source_size") / block_words)
-    planned = targets.select("source", blocks.alias("blocks"), F.round(F.col("target") / block_words).cast("long").alias("slots"))
-    planned = planned.where("slots > 0 and blocks > 0")
+    size, target = F.col("source_size"), F.col("target")
+    full, short = F.floor(size / block_words), size % block_words
+    blocks = full + F.when(short > 0, 1).otherwise(0)
+    rounds = F.floor(target / size)
+    rest = target - rounds * size
+    last_too = (short > 0) & (rest >= full * block_words + short / 2)
+    more = F.when(last_too, blocks).otherwise(F.least(F.round(rest / block_words).cast("long"), full))
+    slots = F.greatest(rounds * blocks + more, F.lit(1)).cast("long")
+    planned = targets.where("source_size > 0 and target > 0").select("source", full.alias("full"), blocks.alias("blocks"), slots.alias("slots"))
     rows = planned.withColumn("from", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(SLOTS_PER_ROW))))
     rows = rows.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "from")
     last = F.least(F.col("from") + SLOTS_PER_ROW, F.col("slots")) - 1
-    slots = rows.select("source", "blocks", F.explode(F.sequence(F.col("from"), last)).alias("slot"))
-    turned = F.col("slot") % F.col("blocks") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.col("blocks"))
-    block = (turned.cast("decimal(20,0)") * F.lit(STEP).cast("decimal(10,0)")) % F.col("blocks").cast("decimal(20,0)")
-    stride = F.when(F.col("blocks") % STEP == 0, turned % F.col("blocks")).otherwise(block.cast("long"))
+    slots = rows.select("source", "full", "blocks", F.explode(F.sequence(F.col("from"), last)).alias("slot"))
+    turn, full = F.col("slot") % F.col("blocks"), F.greatest("full", F.lit(1))
+    turned = turn + F.pmod(F.xxhash64(F.lit(seed), "source"), full)
+    block = (turned.cast("decimal(20,0)") * F.lit(STEP).cast("decimal(10,0)")) % full.cast("decimal(20,0)")
+    stride = F.when(turn == F.col("full"), turn).when(full % STEP == 0, turned % full).otherwise(block.cast("long"))
     shard = F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards)).cast("int")
     return slots.select("source", stride.alias("block"), shard.alias("shard"), "slot")
 

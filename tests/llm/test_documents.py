@@ -152,6 +152,15 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixing.words_taken(odd_docs).count() == len(ODD) and mixing.words_taken(no_docs).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": 5000, "b": 20, "c": 40, "d": 7000, "e": 100, "f": 1}
+    docs = spark.createDataFrame([(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    for row in mixing.words_taken(docs).collect():
+        assert 0 < row["taken"] <= 2 * row["size"] and abs(row["taken"] - row["target"]) <= mixing.BLOCK_WORDS / 2
+        assert row["size"] > 100 or row["taken"] == row["target"] == 2 * row["size"]
+    assert mixing.mix_documents(docs).select("row.source").distinct().count() == len(sizes)
+
+
 def test_toxic_words_decide_the_grade(spark, no_docs):
     rng = np.random.default_rng(4)
     plain, bad, worse = [f"w{n}" for n in range(300)], ["nasty", "mean"], ["vile", "cruel"]
