@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwise.llm.fill_in_middle import fill_in_middle
 from sparkwise.llm.line_dedup import drop_repeated_lines
 from sparkwise.llm.lm_scoring import score_documents
 from sparkwise.llm.mixing import words_taken
@@ -14,9 +15,12 @@ from sparkwise.llm.multi_index import nearest_vectors
 from sparkwise.llm.packing import pack_documents
 from sparkwise.llm.personal_data import KINDS, find_personal_data, span_list
 from sparkwise.llm.simhash import near_duplicate_groups
+from sparkwise.llm.token_alignment import align_tokens
 from sparkwise.llm.top_scores import top_scores
 from sparkwise.llm.toxicity import OrdinalModel, fit_toxicity, toxicity_severity
 from sparkwise.llm.url_filter import judge_urls
+from sparkwise.llm.web_archives import read_archives, write_archives
+from sparkwise.session import shared_dir
 from sparkwise.sources.tables import read_table
 
 
@@ -101,3 +105,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep every page, judged by its address."""
     allow, block = ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"]
     return judge_urls(read_table(spark, data_dir, "pages"), allow, block).withColumnRenamed("id", "page_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in new web archives tells it: repeated payloads are stored once and revisited."""
+    packages = write_archives(read_table(spark, data_dir, "pages"), shared_dir(spark, "web-archives"), least_bytes=100)
+    return read_archives(packages).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    pieces_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokens(read_table(spark, data_dir, "documents"), ranks_file(), pieces_file).withColumnRenamed("id", "doc_id")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling gaps, as the hashes of the new text and of the one restored from it."""
+    moved = fill_in_middle(read_table(spark, data_dir, "documents"), seed=7, percent=100, spm_percent=50)
+    return moved.drop("output").withColumnRenamed("id", "doc_id")
