@@ -11,13 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwise.llm.context_tree import DEPTH, STEM, Nodes, Predictions, grams, predict, score, summed, weigh
+from sparkwise.llm.context_tree import DEPTH, STEM, Nodes, Predictions, predict, score, summed, weigh
 from sparkwise.llm.storage import stored
 
-DOCUMENTS_PER_BLOCK = 12000
+BLOCK_BYTES = 32 << 20
+#: A block's grams are handled in as many parts, by their last two bytes.
+RANGES = 32
 SUBTREE_PARTS_PER_BLOCK = 4
 SLICE_BYTES = 2 << 20
-END = "\0"
+#: Words are never empty, so the empty string can stand for the end of a text.
+END = ""
 ASKED = "block int, word string, n long, bucket int, grams binary, times binary"
 ASKED_ARROW = pa.schema({"block": pa.int32(), "word": pa.string(), "n": pa.int64(), "bucket": pa.int32(), "grams": pa.binary(), "times": pa.binary()})
 
@@ -35,11 +38,14 @@ def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id",
     ``trains`` is null the document is only scored.
 
     Both models grow with the corpus, so they are joined to the documents, not
-    broadcast: documents are dealt to blocks, and each block asks once for the
-    counts of its distinct words and for the probabilities of its distinct
-    grams (a byte with its context). Grams travel packed, by bucket of a hash.
+    broadcast: documents are dealt to blocks of about ``BLOCK_BYTES`` of text, and
+    each block asks once for the counts of its distinct words and for the
+    probabilities of its distinct grams (a byte with its context). Grams travel
+    packed, by bucket of a hash. A task holds a block of texts, and the grams of
+    one range at a time; a longer text is held as a whole.
     """
-    blocks = max(1, -(-docs.count() // DOCUMENTS_PER_BLOCK))
+    size = docs.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0]
+    blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
     texts = docs.select(
         F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).cast("int").alias("block"),
         F.col(id_column).cast("long").alias("id"),
@@ -47,11 +53,12 @@ def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id",
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     )
 
-    def ask(documents: pa.Table) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = pa.Table.from_batches(batches)
         yield from _block_words(documents).to_batches()
         yield from _block_grams(documents, blocks)
 
-    asked = stored(texts.groupBy("block").applyInArrow(lambda t: pa.Table.from_batches(ask(t)), ASKED), "asked")
+    asked = stored(texts.groupBy("block").applyInArrow(ask, ASKED), "asked")
     words = asked.where("word is not null").select("block", "word", "n")
     totals = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     size = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
@@ -86,7 +93,7 @@ def _slices(documents: pa.Table) -> Iterator[pa.Table]:
         before = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
         # A copy: splitting texts of a slice that shares its buffers gives broken words.
-        yield documents.take(pa.array(np.arange(start, end)))
+        yield documents.slice(start, end - start).take(pa.array(np.arange(end - start)))
         start = end
 
 
@@ -113,46 +120,68 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T).view("<i8").ravel())
 
 
-def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+def _hashed(keys: np.ndarray, parts: int) -> np.ndarray:
+    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
 
 
-def _encoded(documents: pa.Table) -> list[bytes]:
-    return [t.encode().lower() + b"\0" for t in documents["text"].to_pylist()]
+def _range(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The range of grams by their last byte and the one before it, both as unsigned bytes."""
+    return (last * np.uint8(77) + before * np.uint8(151)) // np.uint8(256 // RANGES)
 
 
-def _distinct_grams(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of a block in ascending order, each with its count in the training documents."""
-    keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for some in _slices(documents):
-        found, lengths = grams(_encoded(some))
-        marked, n = np.unique(found << 1 | np.repeat(some["trains"].to_numpy(), lengths), return_counts=True)
-        keys, times = summed(np.concatenate([keys, marked >> 1]), np.concatenate([times, n * (marked & 1)]))
-    return keys, times
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each gram; the grams of a range have buckets of their own."""
+    own = _range(keys.astype(np.uint8), (keys >> 8).astype(np.uint8)).astype(np.int32)
+    return own + RANGES * _hashed(keys, -(-buckets // RANGES))
+
+
+class _Block:
+    """The bytes of a block's texts, each with an end byte, from which grams are read range by range."""
+
+    def __init__(self, documents: pa.Table):
+        texts = documents["text"]
+        self.lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+        self.ends = np.cumsum(self.lengths + DEPTH)
+        self.data = np.zeros(self.ends[-1], np.uint8)
+        self.ranges = np.full(self.ends[-1], RANGES, np.uint8)
+        for end, length, text in zip(self.ends, self.lengths, texts):
+            own = slice(end - length, end)
+            self.data[end - length : end - 1] = np.frombuffer(text.as_buffer().to_pybytes().lower(), np.uint8)
+            self.ranges[own] = _range(self.data[own], self.data[end - length - 1 : end - 1])
+
+    def grams(self, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every gram of a range as one integer, with the place of its document."""
+        at = np.flatnonzero(self.ranges == own).astype(np.int32 if len(self.data) < 2**31 else np.int64)
+        keys = self.data[at].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            keys |= self.data[at - back].astype(np.int64) << (8 * back)
+        return keys, np.searchsorted(self.ends, at, "right")
 
 
 def _block_grams(documents: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
-    keys, times = _distinct_grams(documents)
-    bucket = _buckets(keys, buckets)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for name in np.unique(bucket):
-        own = order[edges[name] : edges[name + 1]]
-        row = {"block": documents["block"][0].as_py(), "word": None, "n": None, "bucket": int(name), "grams": _pack(keys[own]), "times": _pack(times[own])}
-        yield pa.RecordBatch.from_pylist([row], ASKED_ARROW)
+    """The distinct grams of a block by bucket, each with its count in the training documents."""
+    block, trains = _Block(documents), documents["trains"].to_numpy()
+    for own in range(RANGES):
+        keys, owners = block.grams(own)
+        marked, n = np.unique(keys << 1 | trains[owners], return_counts=True)
+        keys, times = summed(marked >> 1, n * (marked & 1))
+        bucket = _hashed(keys, -(-buckets // RANGES))
+        order = np.argsort(bucket, kind="stable")
+        names, starts = np.unique(bucket[order], return_index=True)
+        for name, some in zip(names, np.split(order, starts[1:])):
+            row = {"block": documents["block"][0].as_py(), "bucket": own + RANGES * int(name), "grams": _pack(keys[some]), "times": _pack(times[some])}
+            yield pa.RecordBatch.from_pylist([row], ASKED_ARROW)
 
 
 def _score_block(documents: pa.Table, found: pa.Table, train_tokens: int, distinct: int, buckets: int) -> pa.Table:
     counts, chances = found.filter(pc.is_valid(found["word"])), found.filter(pc.is_valid(found["bucket"]))
     words, totals = counts["word"].combine_chunks(), counts["total"].to_numpy()
-    keys, log2p = _known_grams(documents, chances, buckets)
     scored = []
     for some in _slices(documents):
         encoded, owners = _words(some["text"])
         at = pc.index_in(encoded.dictionary.cast(pa.string()), words).to_numpy()
         seen = totals[at][encoded.indices.to_numpy()]
         rows = some.num_rows
-        bits, lengths = _code_lengths(_encoded(some), keys, log2p)
         scored.append(
             pa.table(
                 {
@@ -162,30 +191,39 @@ def _score_block(documents: pa.Table, found: pa.Table, train_tokens: int, distin
                     "n_known": np.bincount(owners[seen > 0], minlength=rows).astype(np.int64),
                     "train_tokens": np.full(rows, train_tokens, np.int64),
                     "base_score": np.bincount(owners, np.log10((seen + 1) / (train_tokens + distinct + 1)), rows),
-                    "score": -bits * np.log10(2),
-                    "bits_per_byte": bits / lengths,
                 }
             )
         )
-    return pa.concat_tables(scored)
+    bits, lengths = _code_lengths(documents, chances, buckets)
+    return pa.concat_tables(scored).append_column("score", pa.array(-bits * np.log10(2))).append_column("bits_per_byte", pa.array(bits / lengths))
 
 
-def _known_grams(documents: pa.Table, chances: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of a block in ascending order, with the log2 probabilities that answer them."""
-    keys = _distinct_grams(documents)[0]
-    order = np.argsort(_buckets(keys, buckets), kind="stable")
-    parts = sorted(zip(chances["bucket"].to_pylist(), chances["log2p"].to_pylist()))
-    log2p = np.empty(len(keys), np.float32)
-    log2p[order] = np.frombuffer(b"".join(p for _, p in parts), "<f4")
-    return keys, log2p
+def _code_lengths(documents: pa.Table, chances: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that the byte model needs for each text, and the texts' lengths in bytes, ends included."""
+    block, answers = _Block(documents), dict(zip(chances["bucket"].to_pylist(), chances["log2p"]))
+    bits = np.zeros(documents.num_rows)
+    for own in range(RANGES):
+        keys, owners = block.grams(own)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.diff(keys, prepend=-1) != 0
+        bucket = _hashed(keys[first], -(-buckets // RANGES))
+        log2p = np.empty(len(bucket))
+        log2p[np.argsort(bucket, kind="stable")] = np.frombuffer(b"".join(answers[own + RANGES * int(k)].as_py() for k in np.unique(bucket)), "<f4")
+        bits -= np.bincount(owners[order], log2p[np.cumsum(first) - 1], len(bits))
+    return bits, block.lengths
 
 
-def _code_lengths(texts: list[bytes], keys: np.ndarray, log2p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits that the byte model needs for each text, and the texts' lengths in bytes."""
-    found, lengths = grams(texts)
-    distinct, where = np.unique(found, return_inverse=True)
-    costs = -log2p[np.searchsorted(keys, distinct)].astype(float)
-    return np.bincount(np.repeat(np.arange(len(texts)), lengths), costs[where], len(texts)), lengths
+def _merged(runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all runs with their summed counts. A run waits until as much has gathered as was merged before."""
+    keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    for run in runs:
+        waiting.append(run)
+        if sum(len(k) for k, _ in waiting) > max(len(keys), 1 << 20):
+            keys, times = summed(*(np.concatenate(x) for x in zip((keys, times), *waiting)))
+            waiting = []
+    return summed(*(np.concatenate(x) for x in zip((keys, times), *waiting)))
 
 
 def gram_chances(asked: DataFrame, buckets: int) -> DataFrame:
@@ -199,10 +237,8 @@ def gram_chances(asked: DataFrame, buckets: int) -> DataFrame:
     parts = buckets * SUBTREE_PARTS_PER_BLOCK
 
     def total(packed: pa.Table) -> pa.Table:
-        keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for k, t in zip(packed["grams"], packed["times"]):
-            keys, times = summed(np.concatenate([keys, _unpack(k.as_py())]), np.concatenate([times, _unpack(t.as_py())]))
-        return pa.table({"part": _buckets(keys >> 8 & ((1 << 8 * STEM) - 1), parts), "gram": keys, "n": times})
+        keys, times = _merged((_unpack(k.as_py()), _unpack(t.as_py())) for k, t in zip(packed["grams"], packed["times"]))
+        return pa.table({"part": _hashed(keys >> 8 & ((1 << 8 * STEM) - 1), parts), "gram": keys, "n": times})
 
     counted = asked.select("bucket", "grams", "times").groupBy("bucket").applyInArrow(total, "part int, gram long, n long")
     subtrees = stored(counted.groupBy("part").applyInArrow(_subtree, "grams binary, times binary, bit int, node long, log_p double, zeros double, ones double"), "subtrees")

@@ -187,11 +187,11 @@ def whole_trees(texts):
 
 def test_scores_match_a_direct_count_and_the_tree_is_a_distribution(spark, odd_docs, no_docs):
     rows = lm_scoring.score_documents(odd_docs, F.col("doc_id") < 5).collect()
-    counts = Counter(w for n, t, *_ in ODD if n and n < 5 for w in [*(t or "").lower().split(), "\0"])
+    counts = Counter(w for n, t, *_ in ODD if n and n < 5 for w in [*(t or "").lower().split(), ""])
     total, distinct = sum(counts.values()), len(counts)
     by_id = {r["id"]: r for r in rows}
     for doc_id, text, *_ in ODD:
-        words = [*(text or "").lower().split(), "\0"]
+        words = [*(text or "").lower().split(), ""]
         base = sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in words)
         row = by_id[doc_id]
         assert row["base_score"] == pytest.approx(base) and row["n_known"] == sum(w in counts for w in words)
@@ -217,7 +217,7 @@ def test_the_byte_model_learns_its_language():
 
 
 def test_rare_words_are_learnt_from_a_large_corpus_too(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "DOCUMENTS_PER_BLOCK", 100)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 4000)
     rng = np.random.default_rng(8)
     letters = list("abcdefghij ")
     rare = "zyxwvutsrq" * 3
@@ -233,7 +233,7 @@ def test_words_of_a_large_block_are_counted_piece_by_piece():
     assert block.nbytes > 2 * lm_scoring.SLICE_BYTES
     found = lm_scoring._block_words(block).select(["word", "n"]).to_pylist()
     counts = Counter({w: 0 for t in texts for w in t.lower().split()})
-    counts.update(w for t, known in zip(texts, trains) if known for w in [*t.lower().split(), "\0"])
+    counts.update(w for t, known in zip(texts, trains) if known for w in [*t.lower().split(), ""])
     assert len(found) == len(counts) and {r["word"]: r["n"] for r in found} == counts
 
 
