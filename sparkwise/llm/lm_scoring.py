@@ -8,21 +8,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwise.llm.context_tree import DEPTH, STEM, Nodes, Predictions, predict, score, summed, weigh
 from sparkwise.llm.storage import stored
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 20 << 20
 #: A block's grams are handled in as many parts, by their last two bytes.
 RANGES = 32
 SUBTREE_PARTS_PER_BLOCK = 4
 SLICE_BYTES = 2 << 20
 #: Words are never empty, so the empty string can stand for the end of a text.
 END = ""
-ASKED = "block int, word string, n long, bucket int, grams binary, times binary"
-ASKED_ARROW = pa.schema({"block": pa.int32(), "word": pa.string(), "n": pa.int64(), "bucket": pa.int32(), "grams": pa.binary(), "times": pa.binary()})
+ASKED = "block int, bucket int, words binary, grams binary, times binary"
+ASKED_ARROW = pa.schema({"block": pa.int32(), "bucket": pa.int32()} | {name: pa.binary() for name in ("words", "grams", "times")})
 
 
 def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -40,7 +41,7 @@ def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id",
     Both models grow with the corpus, so they are joined to the documents, not
     broadcast: documents are dealt to blocks of about ``BLOCK_BYTES`` of text, and
     each block asks once for the counts of its distinct words and for the
-    probabilities of its distinct grams (a byte with its context). Grams travel
+    probabilities of its distinct grams (a byte with its context). Both travel
     packed, by bucket of a hash. A task holds a block of texts, and the grams of
     one range at a time; a longer text is held as a whole.
     """
@@ -55,19 +56,18 @@ def score_documents(docs: DataFrame, trains: Column, id_column: str = "doc_id",
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = pa.Table.from_batches(batches)
-        yield from _block_words(documents).to_batches()
+        yield from _packed_words(documents, blocks)
         yield from _block_grams(documents, blocks)
 
     asked = stored(texts.groupBy("block").applyInArrow(ask, ASKED), "asked")
-    words = asked.where("word is not null").select("block", "word", "n")
-    totals = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
-    size = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    counts = words.join(totals, "word").select("block", "word", "total", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("log2p"))
-    chances = gram_chances(asked.where("bucket is not null").select("block", "bucket", "grams", "times"), blocks)
-    answers = counts.unionByName(chances.withColumns({"word": F.lit(None).cast("string"), "total": F.lit(None).cast("long")}))
+    words = asked.where("words is not null").select("block", "bucket", "words", "times").groupBy("bucket")
+    counts = stored(words.applyInArrow(_total_words, "block int, words binary, totals binary, tokens long, distinct long"), "word-counts")
+    train_tokens, distinct = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct"))).first()
+    chances = gram_chances(asked.where("grams is not null").select("block", "bucket", "grams", "times"), blocks)
+    answers = counts.drop("tokens", "distinct").unionByName(chances, allowMissingColumns=True)
 
     def score_block(documents: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(documents, found, size[0], size[1], blocks)
+        return _score_block(documents, found, train_tokens, distinct, blocks)
 
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score_block,
@@ -105,19 +105,52 @@ def _block_words(documents: pa.Table) -> pa.Table:
         trains = some["trains"].to_numpy()[owners]
         counts = np.bincount(encoded.indices.to_numpy()[trains], minlength=len(encoded.dictionary))
         found.append(pa.table({"word": encoded.dictionary.cast(pa.string()), "n": counts.astype(np.int64)}))
-    words = pa.concat_tables(found).group_by("word").aggregate([("n", "sum")])
-    rows = len(words)
-    nulls = [pa.nulls(rows, kind) for kind in ASKED_ARROW.types[3:]]
-    return pa.table([pa.repeat(documents["block"][0], rows), words["word"], words["n_sum"], *nulls], ASKED_ARROW)
+    return pa.concat_tables(found).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+
+
+def _packed_words(documents: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words of a block by bucket, each with its count in the training documents."""
+    found = _block_words(documents)
+    words, times = found["word"].cast(pa.binary()).to_pylist(), found["n"].to_numpy()
+    bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    names, starts = np.unique(bucket[order], return_index=True)
+    for name, some in zip(names, np.split(order, starts[1:])):
+        packed = zstandard.compress(b"\n".join([words[k] for k in some]), 3)
+        row = {"block": documents["block"][0].as_py(), "bucket": int(name), "words": packed, "times": _pack(times[some])}
+        yield pa.RecordBatch.from_pylist([row], ASKED_ARROW)
+
+
+def _unpack_words(packed: pa.Scalar) -> pa.Array:
+    return pa.array(zstandard.decompress(packed.as_py()).split(b"\n"), pa.string())
+
+
+def _total_words(packed: pa.Table) -> pa.Table:
+    """For the words of each row how often the training documents hold them; in the first row the sums over the bucket."""
+    words = [_unpack_words(w) for w in packed["words"]]
+    encoded = pa.chunked_array(words).combine_chunks().dictionary_encode()
+    at = encoded.indices.to_numpy()
+    totals = np.bincount(at, np.concatenate([_unpack(t.as_py()) for t in packed["times"]]), len(encoded.dictionary)).astype(np.int64)
+    rest = [0] * (len(words) - 1)
+    own = np.split(totals[at], np.cumsum([len(w) for w in words])[:-1])
+    return pa.table(
+        {
+            "block": packed["block"],
+            "words": packed["words"],
+            "totals": pa.array(map(_pack, own), pa.binary()),
+            "tokens": pa.array([int(totals.sum()), *rest], pa.int64()),
+            "distinct": pa.array([int((totals > 0).sum()), *rest], pa.int64()),
+        }
+    )
 
 
 def _pack(values: np.ndarray) -> bytes:
     """Integers as the compressed bytes of their steps, all lowest bytes first: sorted or small ones become short."""
-    return zlib.compress(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 3)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T).view("<i8").ravel())
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<i8").ravel())
 
 
 def _hashed(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -174,8 +207,9 @@ def _block_grams(documents: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
 
 
 def _score_block(documents: pa.Table, found: pa.Table, train_tokens: int, distinct: int, buckets: int) -> pa.Table:
-    counts, chances = found.filter(pc.is_valid(found["word"])), found.filter(pc.is_valid(found["bucket"]))
-    words, totals = counts["word"].combine_chunks(), counts["total"].to_numpy()
+    counts, chances = found.filter(pc.is_valid(found["words"])), found.filter(pc.is_valid(found["log2p"]))
+    words = pa.chunked_array([_unpack_words(w) for w in counts["words"]]).combine_chunks()
+    totals = np.concatenate([_unpack(t.as_py()) for t in counts["totals"]])
     scored = []
     for some in _slices(documents):
         encoded, owners = _words(some["text"])
