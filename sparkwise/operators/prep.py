@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
 
 
 def sql_literal(v) -> str:
@@ -30,7 +29,3 @@ def as_pipeline(select_list: list[str]) -> PipelineModel:
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
-
-
-def apply(model: PipelineModel, df: DataFrame) -> DataFrame:
-    return model.transform(df)

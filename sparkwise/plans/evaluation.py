@@ -58,6 +58,11 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.log_loss(_predictions(spark, data_dir), MODEL)
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality and calibration of every logged model's class probabilities."""
+    return E.score_quality(_predictions(spark, data_dir), MODEL)
+
+
 def _latest_run(df: DataFrame) -> DataFrame:
     """Rows of each (task, model_name)'s highest run (the run table is model-sized)."""
     runs = df.groupBy("task", "model_name").agg(F.max("run").alias("run"))
@@ -233,3 +238,28 @@ v AS (SELECT task, 'hard' AS method, truth, voted FROM hard
                 LEFT JOIN l ON l.task = e.task AND l.example_id = e.example_id AND l.model_name = b.model_name WHERE NOT weighs)
 SELECT task, method, count(*) AS n, count(*) FILTER (WHERE voted = truth) AS n_correct, n_correct / n AS accuracy FROM v GROUP BY task, method
 """
+
+SCORE_QUALITY_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM predictions),
+s AS (
+  SELECT task, model_name, run, (c - 1)::INT AS class, scores[c] AS score, (actual = c - 1)::INT AS hit
+  FROM p, LATERAL (SELECT unnest(range(1, len(scores) + 1)) AS c) WHERE actual IS NOT NULL AND scores[c] IS NOT NULL
+),
+r AS (
+  SELECT *, sum(hit) OVER higher AS hits, count(*) OVER higher AS seen, sum(hit) OVER same AS equal_hits
+  FROM s WINDOW
+    higher AS (PARTITION BY task, model_name, run, class ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    same AS (PARTITION BY task, model_name, run, class, score)
+),
+b AS (
+  SELECT task, model_name, run, class, abs(avg(score) - avg(hit)) * count(*) AS gap
+  FROM s GROUP BY task, model_name, run, class, greatest(0, least(9, floor(score * 10)))
+),
+g AS (SELECT task, model_name, run, class, sum(gap) AS gap FROM b GROUP BY ALL)
+SELECT task, model_name, run, class, count(*)::BIGINT AS n, sum(hit)::BIGINT AS n_positive,
+  CASE WHEN sum(hit) > 0 AND sum(hit) < count(*)
+    THEN sum((1 - hit) * (hits - equal_hits / 2.0))::DOUBLE / (sum(hit) * (count(*) - sum(hit))) END AS auc,
+  CASE WHEN sum(hit) > 0 THEN sum(hit * hits / seen::DOUBLE) / sum(hit) END AS average_precision,
+  avg((score - hit) ** 2) AS brier, any_value(gap) / count(*) AS calibration_error
+FROM r JOIN g USING (task, model_name, run, class) GROUP BY task, model_name, run, class
+"""

@@ -20,7 +20,8 @@ from ..operators.encode import OneHotEncoder, OrdinalEncoder
 from ..operators.impurity import impurity, information_gain
 from ..operators.scale import MinMaxScaler, StandardScaler
 from ..session import shared_dir
-from ..sources.tables import ADMISSION_FEATURES, SCHEMAS, TUMOR_MEASURES, read_table
+from ..sources.csv_text import ingest_entries
+from ..sources.tables import ADMISSION_FEATURES, CATALOGUE_COLUMNS, SCHEMAS, TUMOR_MEASURES, read_table
 
 ADMISSION_NUMERIC = [*ADMISSION_FEATURES, "chance_of_admit"]
 BOX_COLUMNS = ["gre_score", "toefl_score", "university_rating", "sop", "lor", "cgpa", "chance_of_admit"]
@@ -50,6 +51,11 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_with(df, modes)
 
 
+def catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published creature catalogue files as one typed table; bad entries go to a table of their own."""
+    return ingest_entries(read_table(spark, data_dir, "catalogue_lines"), CATALOGUE_COLUMNS, shared_dir(spark, "catalogue"))
+
+
 def admissions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicant records read with a fixed schema, exact repeats dropped, written as a typed table."""
     raw = spark.read.schema(SCHEMAS["admissions"]).parquet(f"{data_dir}/admissions.parquet")

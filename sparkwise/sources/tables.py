@@ -45,6 +45,11 @@ HOUSING_FIELDS = [
     "work_distance", "road_index", "tax_rate", "pupil_ratio", "index_b", "low_income_share", "median_value",
 ]
 
+CATALOGUE_COLUMNS = _schema(
+    ("name", _S), ("classification", _S), ("type1", _S), ("type2", _S), ("height_m", _D), ("weight_kg", _D),
+    ("percentage_male", _D), ("generation", _I), ("is_legendary", _I), ("note", _S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "grid_areas": _schema(
         ("area_code", _S), ("area_name", _S), ("parent_area", _S), ("latitude", _D), ("longitude", _D),
@@ -75,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("width", _I), ("pixels", T.ArrayType(_I, True)),
     ),
     "housing_lines": _schema(("file_id", _L), ("line_no", _I), ("line", _S)),
+    "catalogue_lines": _schema(("file_id", _L), ("line_no", _I), ("line", _S)),
     "series_lines": _schema(("file_id", _L), ("line_no", _I), ("line", _S)),
     "curve_points": _schema(("point_id", _L), ("x_train", _D), ("y_train", _D), ("x_test", _D), ("y_test", _D)),
     "predictions": _schema(
