@@ -44,3 +44,29 @@ def random_fourier(w: np.ndarray, b: np.ndarray, scale: float = 1.0) -> Callable
     return fn
 
 
+def tensor_sketch(places: np.ndarray, signs: np.ndarray, buckets: int, gamma: float, shift: float = 1.0) -> Callable[[np.ndarray], np.ndarray]:
+    """x -> ``buckets`` values whose products approximate the kernel (gamma x.y + shift)^degree.
+
+    Each of the ``degree`` rows of ``places`` and ``signs`` (random, one value for
+    each input and one more) adds every input to one bucket. Such count sketches
+    are convolved, which their Fourier transforms do by a plain product.
+    The standard error of a product is about sqrt(2^degree / buckets) of the
+    kernel's own size.
+    """
+
+    def fn(x: np.ndarray) -> np.ndarray:
+        inputs = np.column_stack([x * np.sqrt(gamma), np.full(len(x), np.sqrt(shift))])
+        product = np.ones((len(x), buckets // 2 + 1), complex)
+        for place, sign in zip(places, signs):
+            sketch = np.zeros((buckets, inputs.shape[1]))
+            sketch[place, np.arange(inputs.shape[1])] = sign
+            product *= np.fft.rfft(inputs @ sketch.T)
+        return np.fft.irfft(product, buckets)
+
+    return fn
+
+
+def random_tensor_sketch(inputs: int, buckets: int, degree: int, gamma: float, seed: int) -> Callable[[np.ndarray], np.ndarray]:
+    rng = np.random.default_rng(seed)
+    places, signs = rng.integers(0, buckets, (degree, inputs + 1)), rng.choice([-1.0, 1.0], (degree, inputs + 1))
+    return tensor_sketch(places, signs, buckets, gamma)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_bucket
 from ..operators import classifiers as C
-from ..operators.arrays import map_matrix, random_fourier
+from ..operators.arrays import map_matrix, random_fourier, random_tensor_sketch
 from ..operators.glm import fit_hinge_svm, fit_logistic, fit_logistic_grid, fit_svm_grid
 from ..operators import knn as K
 from ..operators.images import valid_images
@@ -378,36 +377,34 @@ def multiclass_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     )).alias("s")).select("s.strategy", "image_id", "label", "s.predicted")
 
 
-def kernel_svm(spark: SparkSession, data_dir: str, n_features: int = 500, gamma: float = 0.02, seed: int = 42) -> DataFrame:
-    """RBF kernel SVM of digits through random Fourier features, then one-vs-rest linear SVMs.
+def kernel_svm(spark: SparkSession, data_dir: str, n_features: int = 256, degree: int = 2, seed: int = 42) -> DataFrame:
+    """RBF and polynomial kernel SVMs of digits: explicit feature maps, then one-vs-rest linear SVMs.
 
-    The feature map z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), approximates
-    the RBF kernel; it is computed in Arrow batches with NumPy.
+    Random Fourier features sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), approximate
+    the RBF kernel, a tensor sketch the polynomial one. Both are computed in
+    Arrow batches. Gamma is one over the pixels' number times their variance in
+    the training images.
     """
-    df = _digits(spark, data_dir)
+    df = _digits(spark, data_dir).select("image_id", "split", "label", "pixels")
+    pixels = df.where(F.col("split") == "train").select(F.size("pixels").alias("size"), F.explode("pixels").alias("v"))
+    size, variance = pixels.agg(F.first("size"), F.var_pop("v")).first()
+    gamma = 1 / (size * variance)
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(n_features, 64))
-    b = rng.uniform(0, 2 * math.pi, size=n_features)
-    from pyspark.ml.functions import array_to_vector
+    w, b = rng.normal(0.0, math.sqrt(2 * gamma), size=(n_features, size)), rng.uniform(0, 2 * math.pi, size=n_features)
+    maps = {"rbf": random_fourier(w, b), "polynomial": random_tensor_sketch(size, n_features, degree, gamma, seed)}
+    kernels = [_one_vs_rest(map_matrix(df, "pixels", "z", fn)).withColumn("kernel", F.lit(name)) for name, fn in maps.items()]
+    return kernels[0].unionByName(kernels[1]).select("kernel", "image_id", "label", "predicted")
 
-    mapped = map_matrix(df.select("image_id", "split", "label", "pixels"), "pixels", "z", random_fourier(w, b))
-    mapped = mapped.withColumn("features", array_to_vector("z")).withColumn("y", F.col("label").cast("double"))
-    train = mapped.where(F.col("split") == "train").persist()
-    classes = sorted(r[0] for r in train.select("label").distinct().collect())
 
-    def fit(c):
-        data = train.withColumn("bin", (F.col("label") == c).cast("double"))
-        return c, C.linear_svm(data.count(), 1.0, label="bin", max_iter=100, tol=1e-6).fit(data)
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        models = list(pool.map(fit, classes))
-    scores = mapped.where(F.col("split") == "test")
-    margins = []
-    for c, m in models:
-        scores = m.setRawPredictionCol(f"raw{c}").setPredictionCol(f"pred{c}").transform(scores)
-        margins.append(vector_to_array(F.col(f"raw{c}"))[1])
-    pred = F.element_at(F.array(*[F.lit(c) for c, _ in models]), C.first_argmax(F.array(*margins)) + 1)
-    return scores.select(F.lit("rbf").alias("kernel"), "image_id", "label", pred.cast("int").alias("predicted"))
+def _one_vs_rest(mapped: DataFrame) -> DataFrame:
+    """The class of every test row by linear SVMs on ``z``, one for each label of the training rows; all are fitted in the same passes."""
+    train = mapped.where(F.col("split") == "train")
+    classes = sorted(r[0] for r in train.select("label").distinct().collect())
+    fits = fit_svm_grid(train, "z", "label", [([label], None) for label in classes], c=1.0)
+    weights, intercepts = np.array([f.coef for f in fits]), np.array([f.intercept for f in fits])
+    scored = map_matrix(mapped.where(F.col("split") == "test").select("image_id", "label", "z"), "z", "margins", lambda z: z @ weights.T + intercepts)
+    predicted = F.element_at(F.array(*map(F.lit, classes)), C.first_argmax(F.col("margins")) + 1)
+    return scored.select("image_id", "label", predicted.cast("int").alias("predicted"))
 
 
 def _forest_job(spark, data_dir, strategy: str, trees: int = 100) -> DataFrame:
