@@ -26,10 +26,10 @@ def _with_text(rows: DataFrame, text: F.Column, columns: list[str]) -> DataFrame
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are likelier clean than toxic."""
-    graded = toxicity_severity(docs, fitted_toxicity(spark, data_dir))
-    toxic = stored(graded.where("toxic").select(F.col("id").alias("toxic_id")).distinct(), "toxic-ids")
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    """Documents that are likelier clean than toxic. Each row is judged by its own text, whatever its id."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    graded = toxicity_severity(rows, fitted_toxicity(spark, data_dir), id_column="row")
+    return graded.where("not toxic").select("id.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +42,22 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    extra = stored(groups.where("id <> component").select(F.col("id").alias("extra_id")).distinct(), "extra-ids")
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    """One document of each near-duplicate group.
+
+    Rows are told apart by a hash of all their columns, so ids may be missing
+    or repeated. The row with the smallest hash stays; of exact repeats of it,
+    one does.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    row_hash = F.xxhash64(*columns, *(c.isNull() for c in columns))
+    rows = docs.select(F.struct("*").alias("row"), row_hash.alias("row_hash"), "text")
+    groups = near_duplicate_groups(rows, shingle_words=3, max_bits=3, id_column="row_hash")
+    found = stored(groups.groupBy("id").agg(F.count("*").alias("n"), F.first("component").alias("first")), "row-groups")
+    repeated = found.where("id = first and n > 1").select(F.col("id").alias("row_hash"))
+    extra = found.where("id <> first or n > 1").select(F.col("id").alias("row_hash"))
+    once = rows.join(extra, "row_hash", "left_anti")
+    one_each = rows.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])
+    return once.unionByName(one_each).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def drop_repeated_lines(
 
 
 def _without(lines: Column, doomed: Column) -> Column:
-    return F.filter(lines, lambda line, at: ~F.array_contains(doomed, at))
+    """The lines at all other places, in time proportional to their number."""
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed)
+    return F.transform(places, lambda at: F.get(lines, at))
 
 
 def line_key(line: bytes) -> bytes:
