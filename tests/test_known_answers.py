@@ -15,23 +15,23 @@ from sparkwise.operators.impurity import impurity, information_gain
 from sparkwise.operators.scale import MinMaxScaler, StandardScaler
 
 
-def test_ordinal_and_one_hot_order(spark):
-    df = spark.createDataFrame([(1, "red"), (2, "green"), (3, "blue")], "id int, colour string")
-    enc = OrdinalEncoder("colour").fit(df)
-    got = dict(df.select("id", enc.index().alias("i")).collect())
-    assert got == {1: 2, 2: 1, 3: 0}
-    hot = OneHotEncoder(["colour"], drop_first=False).fit(df)
-    assert hot.output_columns() == ["colour_blue", "colour_green", "colour_red"]
-    rows = {r["id"]: (r["colour_blue"], r["colour_green"], r["colour_red"]) for r in hot.transform(df).collect()}
-    assert rows[1] == (0, 0, 1)
+def test_categories_are_numbered_in_sorted_order(spark):
+    ports = ["oslo", "kiel", "turku", "oslo", "bergen"]
+    df = spark.createDataFrame(list(enumerate(ports)), "id int, port string")
+    numbers = df.select("id", OrdinalEncoder("port").fit(df).index().alias("i")).orderBy("id").collect()
+    assert [r["i"] for r in numbers] == [2, 1, 3, 2, 0]
+    hot = OneHotEncoder(["port"], drop_first=False).fit(df)
+    assert hot.output_columns() == [f"port_{p}" for p in ("bergen", "kiel", "oslo", "turku")]
+    rows = hot.transform(df).orderBy("id").select(*hot.output_columns()).collect()
+    assert [tuple(r) for r in rows] == [(0, 0, 1, 0), (0, 1, 0, 0), (0, 0, 0, 1), (0, 0, 1, 0), (1, 0, 0, 0)]
 
 
-def test_minmax_and_zscore_of_weights(spark):
-    df = spark.createDataFrame([(i, float(w)) for i, w in enumerate([15, 18, 12, 10])], "id int, w double")
-    mm = [r["w"] for r in MinMaxScaler(["w"]).fit(df).transform(df).orderBy("id").collect()]
-    assert mm == pytest.approx([0.625, 1.0, 0.25, 0.0])
-    z = [r["w"] for r in StandardScaler(["w"]).fit(df).transform(df).orderBy("id").collect()]
-    assert z == pytest.approx([0.4124, 1.4021, -0.5774, -1.2372], abs=1e-4)
+def test_scaling_of_values_around_zero(spark):
+    # Range 16, mean 2, and squared deviations 36 + 4 + 4 + 0 + 100, so the variance is 28.8.
+    df = spark.createDataFrame(list(enumerate([-4.0, 0.0, 0.0, 2.0, 12.0])), "id int, w double")
+    scaled = lambda scaler: [r["w"] for r in scaler.fit(df).transform(df).orderBy("id").collect()]
+    assert scaled(MinMaxScaler(["w"])) == pytest.approx([0, 0.25, 0.25, 0.375, 1])
+    assert scaled(StandardScaler(["w"])) == pytest.approx([d / math.sqrt(28.8) for d in (-6, -2, -2, 0, 10)])
 
 
 def test_constant_column_scales_to_lower_bound_and_zero(spark):
@@ -40,22 +40,23 @@ def test_constant_column_scales_to_lower_bound_and_zero(spark):
     assert {r["w"] for r in StandardScaler(["w"]).fit(df).transform(df).collect()} == {0.0}
 
 
-def test_gini_and_entropy_of_counts(spark):
-    counts = [50, 50, 0, 10, 0, 10]
-    rows = [(1, c) for c, n in enumerate(counts) for _ in range(n)]
-    df = spark.createDataFrame(rows, "g int, label int")
-    r = impurity(df, ["g"], "label").first()
-    assert r["gini"] == pytest.approx(0.6389, abs=1e-4)
-    assert r["entropy"] == pytest.approx(1.6500, abs=1e-4)
+def test_impurity_of_uneven_even_and_pure_groups(spark):
+    labels = {"uneven": [0, 0, 0, 1], "even": [0, 1, 2, 3] * 2, "pure": [5] * 3}
+    df = spark.createDataFrame([(g, label) for g, own in labels.items() for label in own], "g string, label int")
+    found = {r["g"]: (r["gini"], r["entropy"]) for r in impurity(df, ["g"], "label").collect()}
+    # Three quarters and a quarter: 1 - 9/16 - 1/16, and 2 - 3/4 log2(3).
+    expected = {"uneven": (0.375, 2 - 0.75 * math.log2(3)), "even": (0.75, 2.0), "pure": (0.0, 0.0)}
+    assert found.keys() == expected.keys() and all(found[g] == pytest.approx(expected[g], abs=1e-9) for g in expected)
 
 
-def test_information_gain_of_a_clean_split(spark):
-    # Parent 50/50/50; children (50, 0, 0) and (0, 50, 50).
-    rows = [("a", 0)] * 50 + [("b", 1)] * 50 + [("b", 2)] * 50
-    df = spark.createDataFrame(rows, "branch string, label int")
+def test_information_gain_of_an_imperfect_split(spark):
+    # Of 7 and 9 rows, one branch gets 6 and 2, the other 1 and 7.
+    counts = {("west", 0): 6, ("west", 1): 2, ("east", 0): 1, ("east", 1): 7}
+    df = spark.createDataFrame([key for key, n in counts.items() for _ in range(n)], "branch string, label int")
     r = information_gain(df, ["branch"], "label").first()
-    assert r["gain"] == pytest.approx(0.9183, abs=1e-4)
-    assert r["n_branches"] == 2 and r["rank"] == 1
+    bits = lambda *ns: -sum(n / sum(ns) * math.log2(n / sum(ns)) for n in ns)
+    assert r["gain"] == pytest.approx(bits(7, 9) - (bits(6, 2) + bits(1, 7)) / 2, abs=1e-9)
+    assert r["gain"] == pytest.approx(0.3113, abs=1e-4) and r["n_branches"] == 2 and r["rank"] == 1
 
 
 def test_sun_altitude_at_solstice_noons(spark):
