@@ -13,6 +13,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkwise.llm.storage import stored
+
 CAPACITY = 1024
 END_ID = 2
 PIECES_PER_GROUP = 50_000
@@ -31,26 +33,31 @@ def pack_documents(
     little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset`` (in the
     sequence, without gaps from 0).
 
-    Full pieces are sequences of their own. The others are dealt at random to
-    groups of about ``PIECES_PER_GROUP``, and each group is packed on its own;
-    a group wastes at most a few sequences. Null and empty texts have one
+    Full pieces are sequences of their own and aren't shuffled. The others, at
+    most one of each document, are dealt at random to groups of about
+    ``PIECES_PER_GROUP``, and each group is packed on its own; a group wastes at
+    most a few sequences. Null and empty texts have one
     token, the end. Repeated rows are packed each time they occur.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     kernel = partial(_pieces, ranks_file=ranks_file, capacity=capacity, end_id=end_id)
-    pieces = texts.mapInArrow(kernel, "id long, piece int, start long, length long, ids_crc32 long")
-    groups = max(1, -(-docs.count() // PIECES_PER_GROUP))
-    dealt = pieces.withColumn("dealt_to", F.pmod(F.xxhash64("id", "ids_crc32", "piece"), F.lit(groups)).cast("int"))
+    pieces = stored(texts.mapInArrow(kernel, "id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+    full = F.col("length") == capacity
+    # Below zero, numbers of full pieces can't meet those of the groups.
+    alone = pieces.where(full).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    groups = max(1, -(-pieces.where(~full).count() // PIECES_PER_GROUP))
+    dealt = pieces.where(~full).withColumn("dealt_to", F.pmod(F.xxhash64("id", "ids_crc32", "start", F.monotonically_increasing_id()), F.lit(groups)).cast("int"))
 
     def pack_group(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         bins, offsets = pack_lengths(pieces["length"].to_numpy(), capacity)
         places = pieces.drop_columns(["dealt_to"]).append_column("sequence_id", pa.array((key[0].as_py() << 40) + bins))
         return places.append_column("offset", pa.array(offsets))
 
-    return dealt.groupBy("dealt_to").applyInArrow(
+    packed = dealt.groupBy("dealt_to").applyInArrow(
         pack_group,
         "id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
     )
+    return alone.unionByName(packed)
 
 
 @lru_cache(maxsize=1)

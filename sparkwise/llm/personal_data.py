@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,25 +50,56 @@ ANNOUNCED = {
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact)\b",
 }
 BEFORE = 32
+CHUNK = 256
+SPAN = "struct<kind:int,start:int,end:int,pattern:int,value:int,context:int,shape:int>"
 LEAST_PROBABILITY = 0.8
 LABELERS = ("pattern", "value", "context")
 
 
+def _scanned(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], made: str) -> Column:
+    """What ``step`` makes of each item, given the state that the items before it left.
+
+    ``step`` returns the next state and a value of type ``made``. Adding to an
+    array copies it, so values are gathered in chunks of ``CHUNK``; time grows
+    with the number of items and not with its square.
+    """
+    none = F.array().cast(f"array<{made}>")
+
+    def one(done: Column, item: Column) -> Column:
+        after, value = step(done["state"], item)
+        return F.struct(after.alias("state"), F.concat(done["made"], F.array(value)).alias("made"))
+
+    def chunk(done: Column, some: Column) -> Column:
+        begun = F.struct(done["state"].alias("state"), none.alias("made"))
+        return F.aggregate(some, begun, one, lambda ended: F.struct(ended["state"].alias("state"), F.concat(done["chunks"], F.array(ended["made"])).alias("chunks")))
+
+    def chunks(of: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(of), F.lit(1)), F.lit(CHUNK))
+        start = F.struct(state.alias("state"), F.array().cast(f"array<array<{made}>>").alias("chunks"))
+        return F.aggregate(F.transform(starts, lambda at: F.slice(of, at, CHUNK)), start, chunk, lambda done: F.flatten(done["chunks"]))
+
+    # As the element of an array, the list of items is made once and not once for each chunk.
+    return F.element_at(F.transform(F.array(items), chunks), 1)
+
+
 def _found(text: Column, pattern: str, hint: str) -> Column:
-    """``(start, end, value)`` of every match, in code points."""
-    some = text.rlike(hint)
-    matches = F.when(some, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    between = F.when(some, F.split(text, pattern, -1)).otherwise(F.array(F.lit("")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    """``(start, end, value, before)`` of every match, in code points; ``before`` is the text that leads to it."""
+    made = "struct<start:int,end:int,value:string,before:string>"
+    pairs = F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda b, m: F.struct(b.alias("between"), m.alias("match"))
+    )
 
-    def step(done: Column, pair: Column) -> Column:
+    def step(done: Column, pair: Column) -> tuple[Column, Column]:
         start = done["at"] + F.length(pair["between"])
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        before = F.right(F.concat(done["tail"], pair["between"]), F.lit(BEFORE))
+        after = F.struct(end.alias("at"), F.right(F.concat(before, pair["match"]), F.lit(BEFORE)).alias("tail"))
+        return after, F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("value"), before.alias("before"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda b, m: F.struct(b.alias("between"), m.alias("match")))
-    return F.aggregate(pairs, empty, step, lambda done: done["spans"])
+    # What follows the last match has no match beside it.
+    matched = F.filter(pairs, lambda pair: pair["match"].isNotNull())
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"))
+    return F.when(text.rlike(hint), _scanned(matched, start, step, made)).otherwise(F.array().cast(f"array<{made}>"))
 
 
 def _digits(value: Column) -> Column:
@@ -102,14 +136,15 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     kind; its probabilities train a classifier on votes and shape, which
     picks the candidates to add. Kinds are numbers, in the order of ``KINDS``;
     positions are code points, ends exclusive. Null and empty texts have no
-    spans. Repeated rows are judged each on its own.
+    spans. Repeated rows are judged each on its own. Time grows in proportion to
+    the length of a text, however many matches it holds.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     found = rows.select("id", "text", *(_found(F.col("text"), STRICT[k], HINT[k]).alias(f"strict_{k}") for k in KINDS),
                         *(_found(F.col("text"), LOOSE[k], HINT[k]).alias(f"loose_{k}") for k in LOOSE))
     found = found.withColumn("certain", F.concat(*(_certain(k) for k in KINDS)))
-    found = stored(found.select("id", "certain", F.concat(*(_candidates(k) for k in LOOSE)).alias("candidates")), "spans")
+    found = stored(found.select("id", "certain", _candidates().alias("candidates")), "spans")
     spans = found.select(F.explode(F.concat("certain", "candidates")).alias("span"))
     counts = spans.groupBy("span.kind", "span.pattern", "span.value", "span.context", "span.shape").count().collect()
     accepted = _accepted([((r["kind"], r["pattern"], r["value"], r["context"], r["shape"]), r["count"]) for r in counts])
@@ -129,18 +164,31 @@ def _certain(kind: str) -> Column:
     return F.transform(F.filter(f"strict_{kind}", lambda s: _holds(kind, s["value"])), lambda s: _judged(kind, s, True))
 
 
-def _candidates(kind: str) -> Column:
+def _candidates() -> Column:
     """Looser matches that touch no certain span."""
+    loose = F.concat(*(F.transform(f"loose_{kind}", lambda s: _judged(kind, s, False)) for kind in LOOSE))
+    # By start, certain spans first; then no certain span before may reach into a candidate, and none after may start in it.
+    ordered = F.array_sort(F.transform(F.concat(loose, "certain"), lambda s: F.struct(s["start"].alias("start"), (-s["pattern"]).alias("order"), s.alias("span"))))
+
+    def reached(reach: Column, item: Column) -> tuple[Column, Column]:
+        span = item["span"]
+        free = (span["pattern"] == 0) & (reach <= span["start"])
+        return F.when(span["pattern"] == 1, F.greatest(reach, span["end"])).otherwise(reach), F.struct(span.alias("span"), free.alias("free"))
 
-    def free(span: Column) -> Column:
-        return ~F.exists("certain", lambda c: (c["start"] < span["end"]) & (span["start"] < c["end"]))
+    def entered(following: Column, item: Column) -> tuple[Column, Column]:
+        span = item["span"]
+        return F.when(span["pattern"] == 1, span["start"]).otherwise(following), F.struct(span.alias("span"), (item["free"] & (following >= span["end"])).alias("free"))
 
-    return F.transform(F.filter(f"loose_{kind}", free), lambda s: _judged(kind, s, False))
+    made = f"struct<span:{SPAN},free:boolean>"
+    forward = _scanned(ordered, F.lit(0), reached, made)
+    both = _scanned(F.reverse(forward), F.lit(2**31 - 1), entered, made)
+    free = F.transform(F.filter(both, lambda s: s["free"]), lambda s: s["span"])
+    some = reduce(or_, (F.size(f"loose_{kind}") > 0 for kind in LOOSE))
+    return F.when(some, free).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _judged(kind: str, span: Column, strict: bool) -> Column:
     """A span with the labelers' votes (1 for, 0 none, -1 against) and its shape."""
-    before = F.substring(F.col("text"), F.greatest(span["start"] - BEFORE, F.lit(0)) + 1, F.least(span["start"], F.lit(BEFORE)))
     value = F.when(span["value"].rlike(KNOWN_VALUES[kind]), 1).otherwise(-1)
     if kind == "card" and not strict:
         value = F.when(passes_luhn(_digits(span["value"])), value).otherwise(-1)
@@ -150,7 +198,7 @@ def _judged(kind: str, span: Column, strict: bool) -> Column:
         span["end"].alias("end"),
         F.lit(1 if strict else 0).alias("pattern"),
         value.alias("value"),
-        F.when(before.rlike(ANNOUNCED[kind]), 1).otherwise(0).alias("context"),
+        F.when(span["before"].rlike(ANNOUNCED[kind]), 1).otherwise(0).alias("context"),
         F.least(F.floor((span["end"] - span["start"]) / 8), F.lit(4)).cast("int").alias("shape"),
     )
 

@@ -1,6 +1,8 @@
 """Operators on documents against brute force, round trips and held-out texts."""
 
 import os
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -253,6 +255,61 @@ def test_personal_data_spans(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(odd_docs).count() == len(ODD) and personal_data.find_personal_data(no_docs).count() == 0
 
 
+WRITTEN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def spans_by_search(text):
+    """The certain spans, by a plain search from the left."""
+    spans = []
+    for kind, pattern in WRITTEN.items():
+        for match in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", match[0])
+            holds = {
+                "email": True,
+                "ip": all(int(part) <= 255 for part in match[0].split(".")) if kind == "ip" else False,
+                "card": 16 <= len(digits) <= 19 and luhn(digits),
+                "phone": 8 <= len(digits) <= 15,
+            }
+            if holds[kind]:
+                spans.append(f"{kind}:{match.start()}:{match.end()}")
+    return ",".join(spans)
+
+
+def test_certain_spans_equal_a_plain_search(spark):
+    """Random strings made up for this test, from the characters that matter to the patterns."""
+    draw = random.Random(5)
+    alphabets = ["0123456789.", "01 -4", "+0123456789 ()-.", "ab@.-1", "a@. +1(\u00e9\U0001f600"]
+    texts = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(0, 120))) for _ in range(3000)]
+    texts += [" ".join(draw.choice(texts) for _ in range(300))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).select("id", personal_data.span_list(F.col("certain")).alias("spans")).collect()
+    wrong = [(texts[r["id"]], r["spans"]) for r in found if r["spans"] != spans_by_search(texts[r["id"]])]
+    assert not wrong[:3] and len(found) == len(texts)
+
+
+def test_added_spans_touch_no_certain_one(spark):
+    """Addresses and numbers made up for this test; thousands of matches stand in one text."""
+    text = "mail ann.b(at)example.com or ann@example.org, call 212-555-0143 or +1 212-555-0143, " * 1500
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    certain = [tuple(s) for s in found["certain"]]
+    added = [tuple(s) for s in found["added"]]
+    assert len(certain) == 3000
+    assert {text[start:end] for _, start, end in added} <= {"ann.b(at)example.com", "212-555-0143"}
+    taken = np.zeros(len(text), bool)
+    for _, start, end in certain:
+        taken[start:end] = True
+    assert not any(taken[start:end].any() for _, start, end in added)
+
+
 def test_announced_numbers_join_the_certain_ones(spark):
     rows = [(n, f"please call phone +1 (555) 010-{1000 + n}") for n in range(60)]
     rows += [(100 + n, f"my phone: (555) 010-{1000 + n}") for n in range(20)]
