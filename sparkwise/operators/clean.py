@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import exact_quantiles
+
 
 def norm_lower(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -23,10 +25,9 @@ def once_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 def fit_mean_median(df: DataFrame, mean_cols: list[str], median_cols: list[str]) -> dict[str, float]:
     """Column means and exact medians (mean of the two middle values) over non-null values."""
-    row = df.agg(
-        *[F.avg(c).alias(c) for c in mean_cols], *[F.median(c).alias(c) for c in median_cols]
-    ).first()
-    return {c: row[c] for c in mean_cols + median_cols}
+    medians = {c: q[0] for c, q in exact_quantiles(df, median_cols, [0.5]).items()} if median_cols else {}
+    means = df.agg(*[F.avg(c).alias(c) for c in mean_cols]).first().asDict() if mean_cols else {}
+    return means | medians
 
 
 def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:

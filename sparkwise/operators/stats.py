@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from .joins import broadcast_if_small
 from .moments import column_moments, matrix_frame
+from .quantiles import exact_quantiles
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def unpivot(df: DataFrame, ids: list[str], cols: list[str], name: str = "feature", value: str = "value") -> DataFrame:
@@ -26,20 +29,20 @@ def _explode_rows(agg_row: DataFrame, per_col: list[Column]) -> DataFrame:
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column."""
+    quartiles = exact_quantiles(df, cols, QUARTILES)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
+            F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
         ]
     one = df.agg(*aggs)
     rows = [
         F.struct(
             F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"), F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].alias("p25"),
-            F.col(f"{c}__q")[1].alias("p50"), F.col(f"{c}__q")[2].alias("p75"), F.col(f"{c}__max").alias("max"),
+            F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
+            *(F.lit(q).cast("double").alias(name) for name, q in zip(("p25", "p50", "p75"), quartiles[c])), F.col(f"{c}__max").alias("max"),
         )
         for c in cols
     ]
@@ -101,11 +104,8 @@ def class_histogram(df: DataFrame, features: list[str], label: str, bins: int =
 def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per column."""
     long = unpivot(df, [], cols, "column_name", "x").where(F.col("x").isNotNull())
-    quart = long.groupBy("column_name").agg(
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    ).select(
-        "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    found = [(c, *q) for c, q in exact_quantiles(df, cols, QUARTILES).items() if q[0] is not None]
+    quart = df.sparkSession.createDataFrame(found, "column_name string, q1 double, median double, q3 double").withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = broadcast_if_small(
         quart.withColumn("lo_f", F.col("q1") - 1.5 * F.col("iqr")).withColumn("hi_f", F.col("q3") + 1.5 * F.col("iqr"))
     )

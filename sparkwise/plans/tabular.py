@@ -16,7 +16,7 @@ from ..functions.hashing import duckdb_hash_bucket, duckdb_hash_key, hash_bucket
 from ..operators import sampling as S
 from ..operators import stats
 from ..operators.clean import fill_with, fit_mean_median, fit_modes, norm_lower, norm_upper, once_per_key
-from ..operators.encode import OneHotEncoder, OrdinalEncoder
+from ..operators.encode import OneHotEncoder, VocabularyTable
 from ..operators.impurity import impurity, information_gain
 from ..operators.scale import MinMaxScaler, StandardScaler
 from ..session import shared_dir
@@ -146,10 +146,9 @@ def information_gain_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _t(spark, data_dir, "creatures")
-    enc = OrdinalEncoder("type1").fit(df)
-    return df.select("creature_id", "type1", enc.index().alias("type_index")).withColumn(
-        "decoded", enc.decode(F.col("type_index"))
-    )
+    vocabulary = VocabularyTable("type1").fit(df)
+    indexed = vocabulary.transform(df.select("creature_id", "type1"), "type_index")
+    return vocabulary.decode(indexed, "type_index", "decoded")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
