@@ -136,8 +136,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     kind; its probabilities train a classifier on votes and shape, which
     picks the candidates to add. Kinds are numbers, in the order of ``KINDS``;
     positions are code points, ends exclusive. Null and empty texts have no
-    spans. Repeated rows are judged each on its own. Time grows in proportion to
-    the length of a text, however many matches it holds.
+    spans. Repeated rows are judged each on its own. Time grows about in
+    proportion to the length of a text, also if it holds many thousands of matches.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
