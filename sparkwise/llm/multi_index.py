@@ -17,6 +17,7 @@ from sparkwise.session import shared_dir
 FIT_VECTORS = 20_000
 PROBES = 200
 PAIRS_AT_ONCE = 20_000
+HITS_AT_ONCE = 2_000_000
 HITS = "query_id long, rank int, id long, score double"
 
 
@@ -55,14 +56,17 @@ def nearest_vectors(
         population = np.zeros(size * size, np.int64)
         population[held["cell"].to_numpy()] = held["n"].to_numpy()
         enough = int(np.ceil(_share_needed(sample, *books.value, k, recall) * population.sum())) + k
+        first, second = books.value
         for ids, block in query_blocks(vectors, queries):
-            visits = spark.createDataFrame(pa.table({"at": np.arange(len(ids)), "vector": pa.array(list(block))}))
-            visits = visits.repartition(64, "at").mapInArrow(_visit(books, population, enough), "at long, cell int").toArrow()
-            order = np.argsort(visits["cell"].to_numpy(), kind="stable")
-            known = spark.sparkContext.broadcast((ids, block, visits["cell"].to_numpy()[order], visits["at"].to_numpy()[order]))
-            found = index.mapInArrow(_compare(known, k), "query_id long, id long, score double")
+            near = spark.sparkContext.broadcast((_distances(block[:, :half], first), _distances(block[:, half:], second)))
+            visits = spark.range(0, len(ids), 1, 64).mapInArrow(_visit(near, population, enough), "at long, reach double").toArrow()
+            reach = np.empty(len(ids))
+            reach[visits["at"].to_numpy()] = visits["reach"].to_numpy()
+            known = spark.sparkContext.broadcast((ids, block, reach))
+            found = index.mapInArrow(_compare(known, near, k), "query_id long, id long, score double")
             nearest_first(found, k, F.col("score").alias("distance")).write.mode("append").parquet(path)
-            known.unpersist()
+            known.destroy()
+            near.destroy()
     return spark.read.schema(HITS).parquet(path)
 
 
@@ -132,46 +136,59 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[i
             heapq.heappush(heap, (first[rows[i]] + second[columns[j + 1]], i, j + 1))
 
 
-def _visit(books, population: np.ndarray, enough: int):
+def _visit(near, population: np.ndarray, enough: int):
+    """How far each query reaches: the summed distance of the last cell that it visits.
+
+    One number names all its cells, so what leaves a task does not grow with them.
+    """
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = books.value
-        half = first.shape[1]
+        first, second = near.value
         for batch in batches:
-            rows, visits = matrix(batch.column(1)), []
-            for at, row in zip(batch.column(0).to_pylist(), rows):
-                seen = 0
-                for i, j in cells_by_distance(_distances(row[None, :half], first)[0], _distances(row[None, half:], second)[0]):
-                    cell = i * len(second) + j
-                    if population[cell]:
-                        visits.append((at, cell))
-                        seen += population[cell]
-                        if seen >= enough:
-                            break
-            found = np.array(visits, np.int64).reshape(-1, 2)
-            yield pa.record_batch([pa.array(found[:, 0].copy()), pa.array(found[:, 1].astype(np.int32))], ["at", "cell"])
+            reach = []
+            for at in batch.column(0).to_pylist():
+                seen, last = 0, np.inf
+                for i, j in cells_by_distance(first[at], second[at]):
+                    seen += population[i * second.shape[1] + j]
+                    if seen >= enough:
+                        last = first[at, i] + second[at, j]
+                        break
+                reach.append(last)
+            yield pa.record_batch([batch.column(0), pa.array(reach, pa.float64())], ["at", "reach"])
 
     return visit
 
 
-def _compare(known, k: int):
-    """Exact distances between the rows of each cell and the queries that visit it."""
+def _compare(known, near, k: int):
+    """Exact distances between the rows of each cell and the queries that reach it; the ``k`` best of each query in a task."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, block, cells, visitors = known.value
+        ids, block, reach = known.value
+        first, second = (np.ascontiguousarray(part.T) for part in near.value)
+        hits, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
         for batch in batches:
             candidates, rows, cell = batch.column(0).to_numpy(), matrix(batch.column(1)), batch.column(2).to_numpy()
             starts = np.flatnonzero(np.diff(cell, prepend=-1))
-            hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             for begin, end in zip(starts, [*starts[1:], len(cell)]):
-                at = visitors[np.searchsorted(cells, cell[begin]) : np.searchsorted(cells, cell[begin], "right")]
+                i, j = divmod(cell[begin], len(second))
+                at = np.flatnonzero(first[i] + second[j] <= reach)
                 for some in np.array_split(at, len(at) * (end - begin) // PAIRS_AT_ONCE + 1):
                     distance = np.sqrt(((rows[begin:end] - block[some, None]) ** 2).sum(2))
                     hits.append((np.repeat(some, end - begin), np.tile(candidates[begin:end], len(some)), distance.ravel()))
-            at, near, distance = map(np.concatenate, zip(*hits))
-            order = np.lexsort((near, distance, at))
-            order = order[ids[at[order]] != near[order]]
-            place = np.arange(len(order)) - np.searchsorted(at[order], at[order])
-            best = order[place < k]
-            yield pa.record_batch([pa.array(ids[at[best]]), pa.array(near[best]), pa.array(distance[best])], ["query_id", "id", "score"])
+                    held += distance.size
+                    if held > HITS_AT_ONCE:
+                        hits, held = [_closest(hits, ids, k)], 0
+        at, found, distance = _closest(hits, ids, k)
+        yield pa.record_batch([pa.array(ids[at]), pa.array(found), pa.array(distance)], ["query_id", "id", "score"])
 
     return compare
+
+
+def _closest(hits: list[tuple], ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest of each query's hits, without the query itself."""
+    at, found, distance = map(np.concatenate, zip(*hits))
+    order = np.lexsort((found, distance, at))
+    order = order[ids[at[order]] != found[order]]
+    place = np.arange(len(order)) - np.searchsorted(at[order], at[order])
+    best = order[place < k]
+    return at[best], found[best], distance[best]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwise.llm.multi_index import cells_by_distance, nearest_vectors
+from sparkwise.llm.multi_index import _visit, cells_by_distance, nearest_vectors
 from sparkwise.llm.top_scores import top_scores
 from sparkwise.llm.url_filter import judge_urls
 
@@ -55,6 +55,17 @@ def test_cells_come_by_summed_distance():
     assert sums == sorted(sums) and len(sums) == 6
 
 
+def test_a_query_keeps_one_number_for_all_its_cells(spark):
+    rng = np.random.default_rng(1)
+    first, second, population = rng.random((5, 8)), rng.random((5, 8)), rng.integers(0, 9, 64)
+    near = spark.sparkContext.broadcast((first, second))
+    reach = spark.range(5).mapInArrow(_visit(near, population, 100), "at long, reach double").toPandas().set_index("at")["reach"]
+    assert len(reach) == 5
+    for at in range(5):
+        sums = (first[at][:, None] + second[at]).ravel()
+        assert population[sums <= reach[at]].sum() >= 100 > population[sums < reach[at]].sum()
+
+
 def test_url_verdicts(spark):
     urls = {
         1: "https://WWW.Example.org/es/1?x=1",
