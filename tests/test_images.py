@@ -18,3 +18,10 @@ def test_resized_images_leave_in_small_batches():
     whole = pd.concat(parts)
     assert whole["image_id"].tolist() == batch["image_id"].tolist()
     assert np.array_equal(whole["values"].iloc[-1], I.bilinear(batch["pixels"].iloc[-1].reshape(1, 4, 4).astype(float), 224, 224).ravel())
+
+
+def test_augmented_images_leave_in_small_batches():
+    batch = _batch(100, 256)
+    parts = list(I._augmented(0, 42, 15.0, 10.0, (0.9, 1.1), 2, 0.5)([batch]))
+    assert len(parts) > 1 and all(sum(map(len, part["values"])) <= I.VALUES_AT_ONCE for part in parts)
+    assert pd.concat(parts)["image_id"].tolist() == batch["image_id"].tolist()
