@@ -1,9 +1,6 @@
-"""Decision trees, forests with hard majority votes, and boosted stumps.
+"""Boosted decision stumps.
 
-Single trees and forests are grown by Spark ML (distributed, histogram-based
-split search). A forest's prediction here is a hard majority vote of its
-trees, ties to the smaller label, which needs each tree's own prediction.
-Boosted stumps are a loop of one grouped aggregation per round over a cached
+They are a loop of one grouped aggregation per round over a cached
 table of pre-binned features; row weights are recomputed from the stumps so
 far, so the lineage never grows.
 """
@@ -15,7 +12,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,32 +20,6 @@ from ..session import ship_package
 from .partials import sum_merge, tree_reduce
 
 
-def tree_votes(model: RandomForestClassificationModel, df: DataFrame, features: str = "features") -> DataFrame:
-    """Adds ``tree_preds`` (one prediction per tree) and the hard-vote ``predicted``/``votes``."""
-    out = df
-    names = []
-    for i, tree in enumerate(model.trees):
-        name = f"_t{i}"
-        tree = tree.copy()
-        tree.setFeaturesCol(features).setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("")
-        out = tree.transform(out)
-        names.append(name)
-    preds = F.array(*[F.col(n).cast("int") for n in names])
-    out = out.withColumn("tree_preds", preds).drop(*names)
-    return with_majority(out, "tree_preds")
-
-
-def with_majority(df: DataFrame, votes_col: str, n_classes: int = 10) -> DataFrame:
-    """Most frequent value of an int array column, ties to the smallest; with its count."""
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(n_classes - 1)),
-        lambda c: F.size(F.filter(F.col(votes_col), lambda v: v == c)),
-    )
-    return df.withColumn("_counts", counts).withColumn(
-        "predicted", (F.array_position(F.col("_counts"), F.array_max("_counts")) - 1).cast("int")
-    ).withColumn("votes", F.array_max("_counts").cast("int")).drop("_counts")
-
-
 @dataclass
 class Stump:
     feature: int

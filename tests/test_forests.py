@@ -34,3 +34,10 @@ def test_bagged_trees_tell_digits_apart(spark, sf01):
     votes = models.bagged_trees(spark, sf01)
     assert votes.columns == ["image_id", "label", "predicted", "votes"]
     assert votes.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0] >= 0.25
+
+
+def test_random_forest_classifies_every_test_image_once(spark, sf01):
+    votes = models.random_forest(spark, sf01)
+    assert votes.columns == ["image_id", "label", "predicted"]
+    n, images, accuracy = votes.agg(F.count(F.lit(1)), F.countDistinct("image_id"), F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()
+    assert n == images > 0 and accuracy >= 0.25
