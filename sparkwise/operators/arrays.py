@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -34,6 +35,29 @@ def map_matrix(df: DataFrame, in_col: str, out_col: str, fn: Callable[[np.ndarra
     return df.mapInPandas(run, schema)
 
 
+def packed_rows(df: DataFrame, column: str, rows_per_block: int = 4096) -> DataFrame:
+    """The arrays of ``column`` in matrices of some thousand rows, one binary ``block`` each; ``unpacked`` reads them.
+
+    A fit that passes over the same rows many times keeps these, so that no pass converts single rows.
+    """
+    ship_package(df.sparkSession)
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), rows_per_block):
+                rows = np.stack(pdf[column].iloc[start:start + rows_per_block].to_numpy()).astype(np.float64)
+                yield pd.DataFrame({"size": [rows.shape[1]], "block": [rows.tobytes()]})
+
+    return df.select(column).mapInPandas(run, "size int, block binary")
+
+
+def unpacked(batches):
+    """Every matrix of batches that ``packed_rows`` made."""
+    for pdf in batches:
+        for size, block in zip(pdf["size"], pdf["block"]):
+            yield np.frombuffer(block).reshape(-1, size)
+
+
 def random_fourier(w: np.ndarray, b: np.ndarray, scale: float = 1.0) -> Callable[[np.ndarray], np.ndarray]:
     """x -> sqrt(2 / D) cos(W x / scale + b): random features of an RBF kernel."""
     d = len(b)

@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 
+from sparkwise.operators.glm import fit_hinge_svm
 from sparkwise.plans import models, studies
 from sparkwise.sources.tables import TUMOR_MEASURES
 
@@ -65,3 +66,19 @@ def test_feature_reduction_matches_numpy(spark, sf01):
         r = got[method]
         assert (r["n_features"], r["n_test"]) == (v.shape[1], (~train).sum())
         assert abs(r["accuracy"] - np.mean((p > 0.5) == y[~train])) < 1e-9 and abs(r["log_loss"] - loss) < 1e-6
+
+
+def test_svm_fit_follows_its_barrier_closely_for_many_rows(spark):
+    """Stopped at a barrier of weight 1, the fit must be next to that problem's minimum, whose Newton step then gains almost nothing."""
+    rng = np.random.default_rng(1)
+    y = np.where(rng.random(20_000) < 0.4, 1.0, -1.0)
+    x = np.exp(rng.normal(size=(len(y), 8)) + y[:, None])
+    fit = fit_hinge_svm(spark.createDataFrame(pd.DataFrame({"x": x.tolist(), "y": y})), "x", "y", precision=1.0)
+    signed = np.hstack([np.ones((len(x), 1)), x]) * y[:, None]
+    short = 1 - signed @ np.array([fit.intercept, *fit.coef])
+    root = np.sqrt(short**2 + 4)
+    slope = 2 / (2 - short + root)  # of the least slack - ln(slack) - ln(slack - short)
+    curvature = slope * (root - short) / (root * (2 - short + root))
+    gradient = np.array([0.0, *fit.coef]) - signed.T @ slope
+    hessian = (signed * curvature[:, None]).T @ signed + np.diag([0.0] + [1.0] * 8)
+    assert gradient @ np.linalg.solve(hessian, gradient) < 1e-3
