@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from sparkwise.operators import glm
 from sparkwise.operators.arrays import random_tensor_sketch
 from sparkwise.plans import models
 
@@ -31,3 +32,13 @@ def test_kernels_separate_what_a_line_cannot(spark):
 def test_kernel_classifiers_know_digits(spark, sf01):
     found = models.kernel_svm(spark, sf01).groupBy("kernel").agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).collect()
     assert len(found) == 2 and all(accuracy > 0.4 for _, accuracy in found), found
+
+
+def test_svm_passes_send_one_hessian_a_problem(spark, monkeypatch):
+    """Whatever the number of partitions: at most one for each core is shuffled, and their sum reaches the driver."""
+    received, collect = [], glm.tree_reduce
+    monkeypatch.setattr(glm, "tree_reduce", lambda parts, inputs, *rest: received.append((inputs, collect(parts, inputs, *rest))) or received[-1][1])
+    x = np.random.default_rng(0).normal(size=(400, 120))
+    rows = spark.createDataFrame([(v.tolist(), int(v[0] > 0)) for v in x], "x array<double>, label int").repartition(40)
+    fit = glm.fit_svm_grid(rows, "x", "label", [([1], None)], max_iter=2)[0]
+    assert fit.coef[0] > 0 and all(inputs <= spark.sparkContext.defaultParallelism and len(found) == 1 for inputs, found in received)
