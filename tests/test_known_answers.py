@@ -13,6 +13,7 @@ from sparkwise.operators.encode import OneHotEncoder, OrdinalEncoder
 from sparkwise.operators.evaluation import soft_vote
 from sparkwise.operators.impurity import impurity, information_gain
 from sparkwise.operators.scale import MinMaxScaler, StandardScaler
+from sparkwise.operators.timeseries import gramian_summation_field
 
 
 def test_categories_are_numbered_in_sorted_order(spark):
@@ -102,3 +103,10 @@ def test_soft_vote_takes_highest_mean_score(spark):
     votes = soft_vote(spark.createDataFrame(rows, "example string, actual int, scores array<double>"), ["example"])
     found = {r["example"]: (r["n_models"], r["score"], r["voted"], r["actual"]) for r in votes.collect()}
     assert found == {"a": (2, pytest.approx(0.65), 0, 1), "b": (2, 0.5, 0, None)}
+
+
+def test_gramian_field_computes_its_series_once(spark):
+    """A series that comes out in another order each time it is computed still gives a symmetric field."""
+    series = F.shuffle(F.array(*[F.lit(float(i)) for i in range(24)]))
+    field = np.array(spark.range(1).select(gramian_summation_field(series).alias("f")).first().f)
+    assert field.shape == (24, 24) and np.array_equal(field, field.T) and sorted(np.diag(field))[-1] == 1.0
